@@ -23,7 +23,7 @@ TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # amounts and keeps the value in a 64-bit unscaled form for fast arithmetic.
 AMOUNT_TYPE = DecimalType(18, 6)
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +55,7 @@ def epoch_seconds(ts: Column | str) -> Column:
     Interval arithmetic on TIMESTAMP_NTZ is independent of the session zone,
     unlike ``unix_timestamp`` which reads the value in that zone.
     """
-    return (_col(ts) - _EPOCH).cast("long")
+    return (_col(ts) - F.lit(EPOCH_TEXT).cast("timestamp_ntz")).cast("long")
 
 
 def calendar_days_between(start_ts: Column | str, end_ts: Column | str) -> Column:

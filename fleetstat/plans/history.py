@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstat.functions.rounding import round_money
@@ -19,9 +19,16 @@ from fleetstat.plans import metrics
 REVENUE_TOLERANCE = 1e-6
 
 
-def landed_by(rentals: DataFrame, cutoff: dt.datetime) -> DataFrame:
+def zone_free_literal(value: dt.datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal. Built from text, so the session and the
+    Python process time zones cannot shift it."""
+    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def landed_by(rentals: DataFrame, cutoff: dt.datetime | str) -> DataFrame:
     """Rentals whose file had landed at or before ``cutoff``."""
-    return rentals.where(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    return rentals.where(F.col("loaded_at").cast("timestamp_ntz") <= zone_free_literal(cutoff))
 
 
 def daily_metrics_as_of(rentals: DataFrame, users: DataFrame, cutoff: dt.datetime) -> DataFrame:
