@@ -17,6 +17,7 @@ from fleetstat.operators import approx, quality
 from fleetstat.operators.prepare import prepare_rentals as _prepare
 from fleetstat.operators.prepare import typed_rentals
 from fleetstat.plans import history, metrics, reports
+from fleetstat.session import new_work_dir
 from fleetstat.sources import tables
 
 
@@ -245,3 +246,71 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_daily_active_users(_typed(spark, root))
+
+
+# Outputs, catalog and ad-hoc SQL ---------------------------------------------
+
+ANALYTICS_DATABASE = "car_rental_analytics"
+
+
+def _published_metrics(spark: SparkSession, root: str) -> str:
+    """Write the three metric tables to a fresh shared folder; return it."""
+    from fleetstat.plans.jobs import write_metric_tables
+
+    out = new_work_dir(spark, "processed")
+    write_metric_tables(_typed(spark, root), tables.vehicles(spark, root),
+                        tables.users(spark, root), tables.locations(spark, root), out)
+    return out
+
+
+def register_metric_tables(spark: SparkSession, root: str,
+                           database: str = ANALYTICS_DATABASE) -> DataFrame:
+    from fleetstat.sources.catalog import register_metric_tables as register
+
+    out = _published_metrics(spark, root)
+    return register(spark, out, database, database_location=f"{out}/catalog")
+
+
+DEFAULT_ADHOC_SQL = """
+SELECT city, SUM(total_revenue) AS revenue
+FROM vlm_vehicle_location_metrics
+GROUP BY city
+ORDER BY revenue DESC
+LIMIT 5
+"""
+
+
+def adhoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_ADHOC_SQL,
+              database: str = ANALYTICS_DATABASE) -> DataFrame:
+    from fleetstat.sources.catalog import adhoc_sql as run_sql
+
+    register_metric_tables(spark, root, database).collect()
+    return run_sql(spark, text, database)
+
+
+def export_report_csv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    from fleetstat.sources.csv import read_csv_text, write_csv
+
+    path = f"{new_work_dir(spark, 'results')}/revenue_summary"
+    write_csv(reports.revenue_summary(_vlm(spark, root), k), path)
+    return read_csv_text(spark, path)
+
+
+def city_partition_lookup(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+    from fleetstat.functions.parse import location_id
+    from fleetstat.plans.jobs import read_city_vehicle_metrics, write_city_vehicle_metrics
+
+    path = f"{new_work_dir(spark, 'city-metrics')}/city_vehicle_metrics"
+    write_city_vehicle_metrics(_typed(spark, root), tables.vehicles(spark, root),
+                               tables.locations(spark, root), path)
+    if city is None:
+        row = (
+            tables.locations(spark, root)
+            .where(location_id("location_id") == 1)
+            .agg(F.min("city").alias("city"))
+            .first()
+        )
+        city = row["city"]
+    if city is None:
+        return read_city_vehicle_metrics(spark, path).limit(0)
+    return read_city_vehicle_metrics(spark, path, city)
