@@ -74,3 +74,110 @@ def monthly_revenue(rentals: DataFrame, users: DataFrame | None = None) -> DataF
         )
         .orderBy(F.asc_nulls_last("month"))
     )
+
+
+DAILY_TABLE_SCHEMA = (
+    "daily_transaction_count BIGINT, daily_revenue DOUBLE, exact_revenue DECIMAL(38,6), "
+    "last_batch BIGINT, rental_date DATE"
+)
+
+
+class IncrementalDailyTable:
+    """The daily table kept current as rental files land.
+
+    Stored at ``root`` as Parquet partitioned by rental date. Each date's row
+    carries its exact decimal revenue and the id of the last batch applied to
+    it. Applying batch ``b`` aggregates only the batch's rows per date (with
+    the same user pairing as the daily table), reads only the partitions of
+    the dates it touches, adds the batch totals to them and replaces just
+    those partitions. Counts and exact sums are additive, so the result
+    equals recomputing those dates from every row landed so far, without
+    re-reading history. A date whose ``last_batch`` is already ``b`` is left
+    as it is, so re-applying a batch after a stop (even one cut short in the
+    middle of the write) leaves the same table. Batches must be applied in
+    increasing id order.
+    """
+
+    def __init__(self, spark, root: str, users: DataFrame):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.users = users
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(DAILY_TABLE_SCHEMA).parquet(self.root)
+
+    def apply(self, batch_id: int, rentals: DataFrame) -> None:
+        """Apply typed rentals (``amount``, ``user_id``, ``rental_date``)."""
+        from fleetstat.sources import files
+        from fleetstat.sources.sinks import replace_partitions
+
+        delta = metrics.daily_state(rentals, self.users).select(
+            "rental_date", F.col("n_rows").alias("d_count"), F.col("sum_amount").alias("d_sum")
+        ).cache()
+        try:
+            # The dates of one batch are bounded by the calendar span it covers.
+            touched = [r[0] for r in delta.select("rental_date").collect()]
+            if not touched:
+                return
+            if files.exists(self.spark, self.root):
+                known = [d for d in touched if d is not None]
+                pruned = F.col("rental_date").isin(known) if known else F.lit(False)
+                if None in touched:
+                    pruned = pruned | F.col("rental_date").isNull()
+                old = self._stored().where(pruned)
+            else:
+                old = self.spark.createDataFrame([], DAILY_TABLE_SCHEMA)
+            merged = delta.join(old, delta["rental_date"].eqNullSafe(old["rental_date"]), "left")
+            applied = F.coalesce(old["last_batch"], F.lit(-1)) >= batch_id
+            count = F.when(applied, old["daily_transaction_count"]).otherwise(
+                F.coalesce(old["daily_transaction_count"], F.lit(0)) + F.col("d_count"))
+            exact = F.when(applied, old["exact_revenue"]).otherwise(
+                F.when(old["exact_revenue"].isNull(), F.col("d_sum"))
+                .when(F.col("d_sum").isNull(), old["exact_revenue"])
+                .otherwise(old["exact_revenue"] + F.col("d_sum"))).cast("decimal(38,6)")
+            out = merged.select(
+                count.cast("long").alias("daily_transaction_count"),
+                exact.cast("double").alias("daily_revenue"),
+                exact.alias("exact_revenue"),
+                F.when(applied, old["last_batch"]).otherwise(F.lit(batch_id)).cast("long")
+                .alias("last_batch"),
+                delta["rental_date"].alias("rental_date"),
+            )
+            # The new rows are staged first: the write replaces the very
+            # partitions they are computed from.
+            staged = f"{self.root}_staging/batch={batch_id}"
+            out.write.mode("overwrite").parquet(staged)
+            replace_partitions(
+                self.spark.read.schema(DAILY_TABLE_SCHEMA).parquet(staged),
+                self.root, ["rental_date"],
+            )
+        finally:
+            delta.unpersist()
+
+    def read(self) -> DataFrame:
+        return self._stored().select("rental_date", "daily_transaction_count", "daily_revenue")
+
+
+def replay_daily_refresh(spark, rentals: DataFrame, users: DataFrame, root: str,
+                         cutoff: dt.datetime | str, batch_days: int = 30) -> DataFrame:
+    """Build the daily table at ``cutoff`` and apply later rows in loaded_at batches.
+
+    Batch 0 holds every row landed by the cutoff; batch ``n`` the rows that
+    landed in the ``n``-th period of ``batch_days`` after it. Returns the
+    final table, equal to the daily table over all rows.
+    """
+    table = IncrementalDailyTable(spark, f"{root.rstrip('/')}/daily", users)
+    from fleetstat.functions.parse import epoch_seconds
+
+    start = zone_free_literal(cutoff)
+    seconds = epoch_seconds(F.col("loaded_at").cast("timestamp_ntz")) - epoch_seconds(start)
+    tagged = rentals.withColumn(
+        "_batch",
+        F.when(F.col("loaded_at").cast("timestamp_ntz") <= start, F.lit(0)).otherwise(
+            F.floor(seconds / (batch_days * 86400)).cast("long") + 1
+        ),
+    )
+    last = tagged.agg(F.max("_batch")).first()[0]
+    for b in range(0, (last or 0) + 1):
+        table.apply(b, tagged.where(F.col("_batch") == b))
+    return table.read()

@@ -55,16 +55,25 @@ def _per_vehicle_state(rentals: DataFrame, keys: list[str]) -> DataFrame:
     return rentals.groupBy(*keys, "vehicle_id").agg(*partial_measures())
 
 
+def per_vehicle_state(rentals: DataFrame) -> DataFrame:
+    """Measure state per (pickup_location, vehicle_id): the pre-aggregate that
+    the vehicle-location table is built from (also kept by the streaming job)."""
+    return _per_vehicle_state(rentals, ["pickup_location"])
+
+
 def vehicle_location_state(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Measure state per (pickup_location, vehicle_type), before labels.
+    """Measure state per (pickup_location, vehicle_type), before labels."""
+    return vehicle_location_state_from(per_vehicle_state(rentals), vehicles)
+
+
+def vehicle_location_state_from(state: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Merge per-(pickup_location, vehicle_id) state into per-type state.
 
-    Rentals are first reduced to one row per (pickup_location, vehicle_id);
-    that is joined to the distinct (vehicle_id, vehicle_type) pairs carrying
-    their copy count, and merged per type. Because each pre-aggregated row
+    The state is joined to the distinct (vehicle_id, vehicle_type) pairs
+    carrying their copy count, and merged per type. Because each state row
     holds one vehicle id, counting non-NULL ids per group is the exact
     distinct-vehicle count, with no separate distinct aggregation.
     """
-    state = _per_vehicle_state(rentals, ["pickup_location"])
     types = vehicle_type_copies(vehicles)
     joined = state.join(types, "vehicle_id", "left")
     weight = F.coalesce(F.col("copies"), F.lit(1))
@@ -77,10 +86,20 @@ def vehicle_location_state(rentals: DataFrame, vehicles: DataFrame) -> DataFrame
 def vehicle_location_metrics(rentals: DataFrame, vehicles: DataFrame,
                              locations: DataFrame) -> DataFrame:
     """Per pickup location and vehicle type: revenue, rentals, amount
-    statistics, distinct vehicles and durations, with location labels."""
-    state = vehicle_location_state(rentals, vehicles)
+    statistics, distinct vehicles and durations, with location labels.
+
+    Rentals are first reduced to one state row per (pickup_location,
+    vehicle_id), so the vehicle join and the per-type merge never see raw
+    rentals."""
+    return vehicle_location_metrics_from(per_vehicle_state(rentals), vehicles, locations)
+
+
+def vehicle_location_metrics_from(state: DataFrame, vehicles: DataFrame,
+                                  locations: DataFrame) -> DataFrame:
+    """The published vehicle-location table from per-vehicle state."""
+    merged = vehicle_location_state_from(state, vehicles)
     measures = final_measures()
-    metrics = state.select(
+    metrics = merged.select(
         "pickup_location", "vehicle_type", "unique_vehicles_used",
         *[c.alias(n) for n, c in measures.items()],
     )
@@ -101,6 +120,19 @@ def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
     return attach_location_labels(metrics, locations).select(*LOCATION_COLUMNS)
 
 
+def repeated_user_ids(users: DataFrame) -> DataFrame:
+    """(user_id, extra): user ids the users table holds ``1 + extra`` times, extra > 0.
+
+    Broadcast when proven small, so pairing rentals with it needs no shuffle
+    of the rentals."""
+    extra = (
+        user_key_copies(users)
+        .where(F.col("copies") > 1)
+        .select("user_id", (F.col("copies") - 1).alias("extra"))
+    )
+    return broadcast_if_small(extra)
+
+
 def daily_state(rentals: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """(rental_date, n_rows, sum_amount) with exact decimal sums.
 
@@ -116,12 +148,7 @@ def daily_state(rentals: DataFrame, users: DataFrame | None = None) -> DataFrame
     )
     if users is None:
         return base
-    extra = (
-        user_key_copies(users)
-        .where(F.col("copies") > 1)
-        .select("user_id", (F.col("copies") - 1).alias("extra"))
-    )
-    extra = broadcast_if_small(extra)
+    extra = repeated_user_ids(users)
     correction = (
         rentals.select("user_id", "rental_date", "amount")
         .join(extra, "user_id")
@@ -150,6 +177,11 @@ def daily_metrics(rentals: DataFrame, users: DataFrame | None = None) -> DataFra
     )
 
 
+def user_state(rentals: DataFrame) -> DataFrame:
+    """Measure state per user id (the pre-aggregate below the profile join)."""
+    return rentals.groupBy("user_id").agg(*partial_measures())
+
+
 def user_metrics(rentals: DataFrame, users: DataFrame) -> DataFrame:
     """Per renter profile: rentals, spend statistics and hours.
 
@@ -157,7 +189,11 @@ def user_metrics(rentals: DataFrame, users: DataFrame) -> DataFrame:
     that id then receives the state weighted by its copy count. Unknown and
     NULL user ids keep their id with a NULL profile.
     """
-    state = rentals.groupBy("user_id").agg(*partial_measures())
+    return user_metrics_from(user_state(rentals), users)
+
+
+def user_metrics_from(state: DataFrame, users: DataFrame) -> DataFrame:
+    """The published per-renter table from per-user-id state."""
     profiles = user_profile_copies(users)
     joined = state.join(profiles, "user_id", "left")
     weight = F.coalesce(F.col("copies"), F.lit(1))

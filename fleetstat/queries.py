@@ -314,3 +314,11 @@ def city_partition_lookup(spark: SparkSession, root: str, city: str | None = Non
     if city is None:
         return read_city_vehicle_metrics(spark, path).limit(0)
     return read_city_vehicle_metrics(spark, path, city)
+
+
+def incremental_daily_refresh(spark: SparkSession, root: str,
+                              cutoff: dt.datetime = DEFAULT_CUTOFF, batch_days: int = 90) -> DataFrame:
+    return history.replay_daily_refresh(
+        spark, _typed(spark, root, keep=("loaded_at",)), tables.users(spark, root),
+        new_work_dir(spark, "daily-refresh"), cutoff, batch_days,
+    )

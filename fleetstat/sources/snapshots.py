@@ -1,0 +1,75 @@
+"""Tables updated batch by batch, with exactly-once batches.
+
+A ``SnapshotTable`` keeps one complete Parquet snapshot per applied batch in
+``<root>/batch=<id>``. Applying batch ``b`` reads the latest snapshot before
+``b``, merges the batch into it and writes snapshot ``b``. A snapshot counts
+only once Spark's commit marker (``_SUCCESS``) is present, so a write cut
+short by a stop is simply redone, and re-applying a batch that was already
+committed changes nothing. Streaming ``foreachBatch`` sinks pass the epoch
+id, which Structured Streaming replays with the same data after a restart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetstat.sources import files
+
+_PREFIX = "batch="
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, batch_id: int) -> str:
+        return f"{self.root}/{_PREFIX}{batch_id}"
+
+    def committed(self) -> list[int]:
+        """Ids of batches whose snapshot is complete, ascending."""
+        ids = []
+        for name in files.list_names(self.spark, self.root):
+            if name.startswith(_PREFIX) and files.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                ids.append(int(name[len(_PREFIX):]))
+        return sorted(ids)
+
+    def latest(self, before: int | None = None) -> int | None:
+        ids = [b for b in self.committed() if before is None or b < before]
+        return ids[-1] if ids else None
+
+    def read(self, batch_id: int | None = None) -> DataFrame | None:
+        """A committed snapshot (the latest by default), or None if there is none."""
+        b = self.latest() if batch_id is None else batch_id
+        return None if b is None else self.spark.read.parquet(self._path(b))
+
+    def apply(self, batch_id: int, merge: Callable[[DataFrame | None], DataFrame]) -> bool:
+        """Write snapshot ``batch_id`` as ``merge(previous snapshot)``.
+
+        Returns False, writing nothing, when that batch is already committed.
+        """
+        if files.exists(self.spark, f"{self._path(batch_id)}/_SUCCESS"):
+            return False
+        prev_id = self.latest(before=batch_id)
+        prev = None if prev_id is None else self.spark.read.parquet(self._path(prev_id))
+        merge(prev).write.mode("overwrite").parquet(self._path(batch_id))
+        return True
+
+
+def replace_keys(previous: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``previous`` with every row whose key (NULL-safe) is in ``updates`` replaced."""
+    if previous is None:
+        return updates
+    renamed = updates.select(*[F.col(k).alias(f"_upd_{k}") for k in keys]).distinct()
+    cond = [previous[k].eqNullSafe(renamed[f"_upd_{k}"]) for k in keys]
+    kept = previous.join(renamed, cond, "left_anti")
+    return kept.unionByName(updates.select(*previous.columns))
+
+
+def upsert_by_key(table: SnapshotTable, batch_id: int, updates: DataFrame,
+                  keys: Sequence[str]) -> bool:
+    """Apply a batch of complete replacement rows keyed by ``keys``."""
+    return table.apply(batch_id, lambda prev: replace_keys(prev, updates, keys))
