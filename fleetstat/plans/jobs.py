@@ -25,7 +25,7 @@ from fleetstat.operators.quality import REQUIRED_COLUMNS
 from fleetstat.plans import metrics, reports
 from fleetstat.session import new_work_dir
 from fleetstat.sources.catalog import METRIC_TABLE_NAMES, register_metric_tables
-from fleetstat.sources.csv import read_csv_dataset, write_csv
+from fleetstat.sources.csv import read_csv_dataset, whole_header_checks, write_csv
 from fleetstat.sources.sinks import write_parquet
 
 RENTAL_OPTIONAL = ("transaction_id", "user_id", "vehicle_id", "dropoff_location")
@@ -130,7 +130,8 @@ def vehicle_location_job(spark: SparkSession, input_root: str, output_root: str)
     raw = read_inputs(spark, input_root, VEHICLE_JOB_RENTAL_COLUMNS, vehicles=True, locations=True)
     vlm = metrics.vehicle_location_metrics(typed_rentals(raw.rentals), raw.vehicles, raw.locations)
     path = f"{output_root.rstrip('/')}/vehicle_location_metrics"
-    write_parquet(vlm, path)
+    with whole_header_checks(spark):
+        write_parquet(vlm, path)
     return spark.read.parquet(path)
 
 
@@ -140,10 +141,11 @@ def user_transaction_job(spark: SparkSession, input_root: str, output_root: str)
     Returns the user table, read back.
     """
     raw = read_inputs(spark, input_root, USER_JOB_RENTAL_COLUMNS, users=True)
-    typed = stage_typed_rentals(spark, raw.rentals)
     root = output_root.rstrip("/")
-    write_parquet(metrics.daily_metrics(typed, raw.users), f"{root}/daily_metrics")
-    write_parquet(metrics.user_metrics(typed, raw.users), f"{root}/user_metrics")
+    with whole_header_checks(spark):
+        typed = stage_typed_rentals(spark, raw.rentals)
+        write_parquet(metrics.daily_metrics(typed, raw.users), f"{root}/daily_metrics")
+        write_parquet(metrics.user_metrics(typed, raw.users), f"{root}/user_metrics")
     return spark.read.parquet(f"{root}/user_metrics")
 
 
@@ -161,9 +163,10 @@ def full_refresh(spark: SparkSession, input_root: str, output_root: str, results
     all_rental_columns = tuple(dict.fromkeys(VEHICLE_JOB_RENTAL_COLUMNS + USER_JOB_RENTAL_COLUMNS))
     raw = read_inputs(spark, input_root, all_rental_columns,
                       vehicles=True, users=True, locations=True)
-    typed = stage_typed_rentals(spark, raw.rentals)
     root = output_root.rstrip("/")
-    write_metric_tables(typed, raw.vehicles, raw.users, raw.locations, root)
+    with whole_header_checks(spark):
+        typed = stage_typed_rentals(spark, raw.rentals)
+        write_metric_tables(typed, raw.vehicles, raw.users, raw.locations, root)
     register_metric_tables(spark, root, database, database_location=database_location).collect()
     vlm_table = spark.table(f"{database}.{METRIC_TABLE_NAMES['vehicle_location_metrics']}")
     summary = reports.revenue_summary(vlm_table, k)

@@ -188,7 +188,7 @@ def rental_value_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
-    headers = {name: tables.read_table(spark, root, name).columns for name in tables.RAW_TABLES}
+    headers = {name: tables.file_columns(spark, root, name) for name in tables.RAW_TABLES}
     return quality.required_column_report(spark, headers)
 
 
@@ -322,3 +322,12 @@ def incremental_daily_refresh(spark: SparkSession, root: str,
         spark, _typed(spark, root, keep=("loaded_at",)), tables.users(spark, root),
         new_work_dir(spark, "daily-refresh"), cutoff, batch_days,
     )
+
+
+# Forecast ---------------------------------------------------------------------
+
+def daily_demand_forecast(spark: SparkSession, root: str, horizon_days: int = 7,
+                          history_weeks: int = 8) -> DataFrame:
+    from fleetstat.plans.forecast import daily_demand_forecast as forecast
+
+    return forecast(_typed(spark, root), tables.locations(spark, root), horizon_days, history_weeks)
