@@ -61,3 +61,14 @@ def epoch_seconds(ts: Column | str) -> Column:
 def calendar_days_between(start_ts: Column | str, end_ts: Column | str) -> Column:
     """End date minus start date in whole days (23:50 to 00:10 next day is 1)."""
     return F.datediff(_col(end_ts).cast("date"), _col(start_ts).cast("date"))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """A zone-free timestamp truncated to its hour.
+
+    Done with interval arithmetic on the TIMESTAMP_NTZ value: ``date_trunc``
+    would pass through the session time zone and move times that fall in a
+    daylight-saving gap.
+    """
+    ts = _col(ts)
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts).cast("decimal(18,6)"))

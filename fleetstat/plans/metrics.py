@@ -356,3 +356,27 @@ def city_vehicle_metrics(rentals: DataFrame, vehicles: DataFrame,
         .cast("double").alias("avg_transaction"),
         "max_transaction", "min_transaction",
     )
+
+
+def hourly_completions(rentals: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Completed rentals and revenue per pickup location and end hour.
+
+    ``rentals`` must carry ``loaded_at``. A row counts when its end time
+    parses and it landed no later than its hour's end plus
+    ``lateness_hours``; this is the batch form of the streaming job, with
+    the same result over the same rows.
+    """
+    from fleetstat.functions.parse import epoch_seconds, hour_start
+
+    hour = hour_start("rental_end")
+    rows = rentals.where(F.col("rental_end").isNotNull()).select(
+        "pickup_location", "amount", "loaded_at", hour.alias("window_start")
+    )
+    kept = rows.where(
+        epoch_seconds(F.col("loaded_at").cast("timestamp_ntz"))
+        <= epoch_seconds("window_start") + (lateness_hours + 1) * 3600
+    )
+    return kept.groupBy("pickup_location", "window_start").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        round_money(F.sum("amount")).alias("revenue"),
+    )

@@ -215,3 +215,11 @@ FROM before b FULL OUTER JOIN daily a ON b.rental_date IS NOT DISTINCT FROM a.re
 WHERE coalesce(b.c, 0) <> coalesce(a.daily_transaction_count, 0)
    OR (b.rev IS NULL) <> (a.daily_revenue IS NULL)
    OR abs(b.rev - a.daily_revenue) >= 1e-6"""
+
+HOURLY_COMPLETIONS_SQL = _with(TYPED_RENTALS_CTE) + f"""
+SELECT pickup_location, date_trunc('hour', rental_end) AS window_start, count(*) AS transaction_count,
+  {_MONEY.format(s="sum(amount)")} AS revenue
+FROM typed
+WHERE rental_end IS NOT NULL
+  AND loaded_at <= date_trunc('hour', rental_end) + INTERVAL 49 HOUR
+GROUP BY ALL"""

@@ -331,3 +331,7 @@ def daily_demand_forecast(spark: SparkSession, root: str, horizon_days: int = 7,
     from fleetstat.plans.forecast import daily_demand_forecast as forecast
 
     return forecast(_typed(spark, root), tables.locations(spark, root), horizon_days, history_weeks)
+
+
+def hourly_completions(spark: SparkSession, root: str, lateness_hours: int = 48) -> DataFrame:
+    return metrics.hourly_completions(_typed(spark, root, keep=("loaded_at",)), lateness_hours)

@@ -34,6 +34,7 @@ CASES = {
     "monthly_revenue": (q.monthly_revenue, ms.MONTHLY_REVENUE_SQL),
     "daily_metrics_as_of": (q.daily_metrics_as_of, ms.DAILY_METRICS_AS_OF_SQL),
     "restated_days": (q.restated_days, ms.RESTATED_DAYS_SQL),
+    "hourly_completions": (q.hourly_completions, ms.HOURLY_COMPLETIONS_SQL),
     "top_locations_by_revenue": (q.top_locations_by_revenue, rs.TOP_LOCATIONS_BY_REVENUE_SQL),
     "revenue_summary": (q.revenue_summary, rs.REVENUE_SUMMARY_SQL),
     "top_vehicle_type_per_location": (q.top_vehicle_type_per_location, rs.TOP_VEHICLE_TYPE_PER_LOCATION_SQL),
