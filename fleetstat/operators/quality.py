@@ -1,10 +1,10 @@
 """Data-quality checks on the raw tables.
 
 These make bad input visible before the metrics run: which required columns
-a dataset lacks, how many rental rows fail each parse or reference check,
+a dataset lacks, how many rental rows fail each parse or referential check,
 which dimension keys are repeated (and so multiply rentals in the left joins)
 and which rental ids arrive more than once. All of them are aggregations
-with map-side partial aggregation; reference checks pre-aggregate rentals by
+with map-side partial aggregation; referential checks pre-aggregate rentals by
 key before the anti-join so that hot keys never reach the join unreduced.
 """
 
@@ -86,7 +86,7 @@ def _unknown_key_count(keys: DataFrame, key: str, known: DataFrame) -> DataFrame
 
 def rental_value_checks(rentals: DataFrame, vehicles: DataFrame, users: DataFrame,
                         locations: DataFrame) -> DataFrame:
-    """(check_name, failing_rows) for ten parse and reference checks."""
+    """(check_name, failing_rows) for ten parse and referential checks."""
     typed = typed_rentals(
         rentals.select(
             "transaction_id", "user_id", "vehicle_id", "pickup_location",
