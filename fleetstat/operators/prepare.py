@@ -35,7 +35,7 @@ PREPARED_COLUMNS = [
 def typed_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rentals with parsed values.
 
-    Adds ``pickup_location`` (INT), ``amount`` (exact DECIMAL(18,6)),
+    Empty ids count as NULL. Adds ``pickup_location`` (INT), ``amount`` (exact DECIMAL(18,6)),
     ``total_amount`` (DOUBLE), ``rental_start`` / ``rental_end``
     (TIMESTAMP_NTZ), ``start_epoch`` / ``end_epoch`` (BIGINT seconds),
     ``duration_seconds`` (BIGINT), ``rental_duration_hours`` (DOUBLE,
@@ -48,9 +48,7 @@ def typed_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     end = zone_free_timestamp("rental_end_time")
     amount = amount_decimal("total_amount")
     base = raw.select(
-        "transaction_id",
-        "user_id",
-        "vehicle_id",
+        *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("transaction_id", "user_id", "vehicle_id")],
         location_id("pickup_location").alias("pickup_location"),
         amount.alias("amount"),
         amount.cast("double").alias("total_amount"),

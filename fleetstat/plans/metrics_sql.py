@@ -11,7 +11,8 @@ Money and hours are rounded on exact integers: cents and seconds.
 # Typed rentals: the same parsing rules as ``functions.parse``.
 TYPED_RENTALS_CTE = r"""
 typed0 AS (
-  SELECT transaction_id, user_id, vehicle_id, dropoff_location, loaded_at,
+  SELECT nullif(transaction_id, '') AS transaction_id, nullif(user_id, '') AS user_id,
+    nullif(vehicle_id, '') AS vehicle_id, dropoff_location, loaded_at,
     TRY_CAST(regexp_extract(pickup_location, '^\s*([+-]?\d+)(?:\.\d+)?\s*$', 1) AS INTEGER) AS pickup_location,
     TRY_CAST(trim(total_amount) AS DECIMAL(18,6)) AS amount,
     CASE WHEN regexp_full_match(rental_start_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
