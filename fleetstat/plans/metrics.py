@@ -123,14 +123,17 @@ def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
 def repeated_user_ids(users: DataFrame) -> DataFrame:
     """(user_id, extra): user ids the users table holds ``1 + extra`` times, extra > 0.
 
-    Broadcast when proven small, so pairing rentals with it needs no shuffle
-    of the rentals."""
+    The key set is computed once and checkpointed to the shared folder; it is
+    then broadcast when proven small, so pairing rentals with it needs no
+    shuffle of the rentals, and otherwise joined by a shuffle."""
+    from fleetstat.session import checkpointed
+
     extra = (
         user_key_copies(users)
         .where(F.col("copies") > 1)
         .select("user_id", (F.col("copies") - 1).alias("extra"))
     )
-    return broadcast_if_small(extra)
+    return broadcast_if_small(checkpointed(extra))
 
 
 def daily_state(rentals: DataFrame, users: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/fleetstat/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    Cuts the lineage, so later uses (a size check, then a join) read the
+    written rows instead of recomputing them, and a lost executor does not
+    force recomputation from the source.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/fleetstat/rdd-checkpoints")
+    return df.checkpoint(eager=True)
