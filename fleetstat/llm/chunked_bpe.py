@@ -31,10 +31,10 @@ Chunk = tuple[str, str, bytes, str]
 def cut(text: str) -> list[str]:
     """The chunks of a text; they depend only on the characters around each cut."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    rolled, span, factor = codes, 1, np.uint32(2654435761)
+    rolled, span, factor = codes, 1, 2654435761
     while span < WINDOW and len(rolled) > span:
-        rolled = rolled[span:] + rolled[:-span] * factor
-        factor, span = factor * factor, span * 2
+        rolled = rolled[span:] + rolled[:-span] * np.uint32(factor)
+        factor, span = factor * factor % 2**32, span * 2
     if span < WINDOW:
         return [text] if text else []
     ends = (np.flatnonzero(rolled >> np.uint32(32 - MEAN_CHUNK.bit_length() + 1) == 0) + WINDOW).tolist()

@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstat.llm import chunked_bpe, exact_dedup, sequence_packing, simhash_dedup
+from fleetstat.llm import (
+    chunked_bpe,
+    exact_dedup,
+    language_id,
+    ppm_scoring,
+    sequence_packing,
+    simhash_dedup,
+    toxicity,
+)
+from fleetstat.llm.counting import held_out
 
 #: Window and end-of-document id of the packed training sequences.
 PACK_WINDOW, PACK_END_ID = 2048, 1
@@ -53,3 +62,35 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
     return packed.select(
         F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    """The classifier fitted to the labelled rows of four folds out of five."""
+    labels = table(spark, root, "labels").where(~held_out("doc_id", 0))
+    return toxicity.train(table(spark, root, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    scored = toxicity.score(table(spark, root, "documents").select("doc_id", "text"), toxicity_model(spark, root))
+    return scored.select(
+        "doc_id",
+        held_out("doc_id", 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language, learned from four folds out of five."""
+    docs = table(spark, root, "documents")
+    model = language_id.train(docs.where(~held_out("doc_id", 0)).select("text", "lang"))
+    predicted = language_id.predict(docs, model).withColumnRenamed("id", "doc_id")
+    return predicted.select("doc_id", held_out("doc_id", 0).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log probability under models learned from four folds out of five."""
+    docs = table(spark, root, "documents")
+    scored = ppm_scoring.score(docs, docs.where(~held_out("doc_id", 1))).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out("doc_id", 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

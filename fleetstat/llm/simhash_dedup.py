@@ -83,7 +83,7 @@ def block_masks(blocks: int, max_bits: int) -> list[int]:
 def spanning_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Index pairs within ``max_bits`` that connect all that such pairs connect.
 
-    Walks the groups breadth first and compares each fingerprint only with those not yet reached.
+    ``prints`` is unsigned. Walks the groups breadth first and compares each fingerprint only with those not yet reached.
     """
     rest = np.arange(1, len(prints))
     queue = [0]
@@ -117,7 +117,7 @@ def near_links(classes: DataFrame, max_bits: int) -> DataFrame:
         for batch in batches:
             a, b = [], []
             for prints, ids in zip(batch["prints"], batch["ids"]):
-                prints, ids = prints.values.to_numpy(), ids.values.to_numpy()
+                prints, ids = prints.values.to_numpy().view(np.uint64), ids.values.to_numpy()
                 for i, j in spanning_links(prints, max_bits):
                     a.append(ids[i])
                     b.append(ids[j])
