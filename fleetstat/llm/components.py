@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstat.session import checkpointed
 
 
+def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs below ``size`` that connect all that links connect; a group of n gives n - 1 pairs.
+
+    ``near(at, rest)`` tells which of ``rest`` are linked to ``at``. Walks each group breadth
+    first and asks only about those not reached yet.
+    """
+    rest, queue = np.arange(size), []
+    while len(rest):
+        if queue:
+            at = queue.pop()
+        else:
+            at, rest = int(rest[0]), rest[1:]
+        linked = near(at, rest)
+        if linked.any():
+            found = rest[linked].tolist()
+            rest = rest[~linked]
+            queue += found
+            yield from ((at, x) for x in found)
+
+
 def component_labels(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; the component is its smallest node.
 

@@ -21,7 +21,7 @@ from fleetstat.llm.counting import FLUSH_KEYS, most_frequent
 from fleetstat.session import checkpointed
 
 #: Bytes of the longest context.
-ORDER = 4
+ORDER = 5
 #: Ends every text, and fills the context at its start.
 END = b"\n"
 #: Bytes of text handled at once; bounds a task's memory.

@@ -11,10 +11,12 @@ from fleetstat.llm import (
     chunked_bpe,
     exact_dedup,
     language_id,
+    page_text,
     ppm_scoring,
     sequence_packing,
     simhash_dedup,
     toxicity,
+    vector_dedup,
 )
 from fleetstat.llm.counting import held_out
 
@@ -94,3 +96,14 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     scored = ppm_scoring.score(docs, docs.where(~held_out("doc_id", 1))).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out("doc_id", 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract(table(spark, root, "pages")).withColumnRenamed("id", "page_id")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and group among the vectors of its label."""
+    return vector_dedup.near_duplicate_vectors(table(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")

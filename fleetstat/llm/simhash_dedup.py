@@ -8,7 +8,7 @@ large group of copies costs links in proportion to its size, not to its square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import comb
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetstat.llm.components import component_labels
+from fleetstat.llm.components import component_labels, spanning_links
 from fleetstat.session import checkpointed
 
 HASH_SEED = 42
@@ -80,23 +80,9 @@ def block_masks(blocks: int, max_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def spanning_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
-    """Index pairs within ``max_bits`` that connect all that such pairs connect.
-
-    ``prints`` is unsigned. Walks the groups breadth first and compares each fingerprint only with those not yet reached.
-    """
-    rest = np.arange(1, len(prints))
-    queue = [0]
-    while len(rest):
-        at = queue.pop() if queue else None
-        if at is None:
-            at, rest = int(rest[0]), rest[1:]
-        near = np.bitwise_count(prints[rest] ^ prints[at]) <= max_bits
-        if near.any():
-            found = rest[near].tolist()
-            rest = rest[~near]
-            queue += found
-            yield from ((at, x) for x in found)
+def close_to(prints: np.ndarray, max_bits: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which of the unsigned fingerprints at given places lie within ``max_bits`` of one."""
+    return lambda at, rest: np.bitwise_count(prints[rest] ^ prints[at]) <= max_bits
 
 
 def near_links(classes: DataFrame, max_bits: int) -> DataFrame:
@@ -118,7 +104,7 @@ def near_links(classes: DataFrame, max_bits: int) -> DataFrame:
             a, b = [], []
             for prints, ids in zip(batch["prints"], batch["ids"]):
                 prints, ids = prints.values.to_numpy().view(np.uint64), ids.values.to_numpy()
-                for i, j in spanning_links(prints, max_bits):
+                for i, j in spanning_links(len(prints), close_to(prints, max_bits)):
                     a.append(ids[i])
                     b.append(ids[j])
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
