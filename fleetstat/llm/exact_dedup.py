@@ -73,6 +73,15 @@ def duplicate_classes(
     )
 
 
+def one_row_each(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The row of ``docs`` for each ``(id, text_sha256)`` of ``chosen``; one of them if it is repeated."""
+    sha = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
+    wanted = checkpointed(chosen.select(F.col("id").alias("__id"), F.col("text_sha256").alias("__sha")).distinct())
+    joined = docs.join(wanted, (sha == F.col("__sha")) & docs[id_col].eqNullSafe(F.col("__id")))
+    place = F.row_number().over(Window.partitionBy("__sha", "__id").orderBy("__sha"))
+    return joined.withColumn("__place", place).where("__place = 1").select(*[docs[c] for c in docs.columns])
+
+
 def drop_exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
@@ -80,13 +89,4 @@ def drop_exact_duplicates(
 
     Where several rows repeat the id that stays, one of them stays.
     """
-    kept = (
-        duplicate_classes(docs, id_col, text_col, keep)
-        .where("kept")
-        .select(F.col("id").alias("__id"), F.col("text_sha256").alias("__sha"))
-        .distinct()
-    )
-    sha = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    joined = docs.withColumn("__of", sha).join(kept, F.col("__of").eqNullSafe(F.col("__sha")) & docs[id_col].eqNullSafe(F.col("__id")))
-    place = F.row_number().over(Window.partitionBy("__sha", "__id").orderBy("__sha"))
-    return joined.withColumn("__place", place).where("__place = 1").select(*[docs[c] for c in docs.columns])
+    return one_row_each(docs, duplicate_classes(docs, id_col, text_col, keep).where("kept"), id_col, text_col)

@@ -18,6 +18,7 @@ from fleetstat.llm import (
     toxicity,
     vector_dedup,
 )
+from fleetstat.llm import repeated_passages as passages
 from fleetstat.llm.counting import held_out
 
 #: Window and end-of-document id of the packed training sequences.
@@ -66,15 +67,15 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
     )
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The classifier fitted to the labelled rows of four folds out of five."""
-    labels = table(spark, root, "labels").where(~held_out("doc_id", 0))
-    return toxicity.train(table(spark, root, "documents"), labels)
+    return toxicity.train(docs, labels.where(~held_out("doc_id", 0)))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability of being toxic."""
-    scored = toxicity.score(table(spark, root, "documents").select("doc_id", "text"), toxicity_model(spark, root))
+    docs = table(spark, root, "documents")
+    scored = toxicity.score(docs.select("doc_id", "text"), toxicity_model(docs, table(spark, root, "labels")))
     return scored.select(
         "doc_id",
         held_out("doc_id", 0).alias("held_out"),
@@ -107,3 +108,16 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every vector's links and group among the vectors of its label."""
     return vector_dedup.near_duplicate_vectors(table(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere too."""
+    cleaned = passages.remove_repeated(table(spark, root, "documents").select("doc_id", "text"), length=200)
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstat.llm.components import component_labels, spanning_links
+from fleetstat.llm.exact_dedup import one_row_each
 from fleetstat.session import checkpointed
 
 HASH_SEED = 42
@@ -52,15 +53,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, fingerprint)`` for every row."""
+    """``(id, text_sha256, fingerprint)`` for every row."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], pa.int64())
-            yield pa.record_batch([batch["id"].cast(pa.int64()), prints], ["id", "fingerprint"])
+            yield pa.record_batch([batch["id"], batch["text_sha256"], prints], ["id", "text_sha256", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(hashed, "id long, fingerprint long")
+    sha = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), sha.alias("text_sha256"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(hashed, "id long, text_sha256 string, fingerprint long")
 
 
 def blocks_for(count: int, max_bits: int) -> int:
@@ -115,7 +117,7 @@ def near_links(classes: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``(id, fingerprint, component_id)`` for every row of ``docs``.
+    """``(id, fingerprint, component_id, text_sha256)`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over fingerprints that differ in at most
     ``max_bits`` bits. Null and blank texts share fingerprint 0 and link like any other. Rows
@@ -131,4 +133,20 @@ def near_duplicate_groups(
             F.col("fingerprint").alias("of"), F.coalesce("component", "first").alias("component_id")
         )
     )
-    return prints.join(groups, F.col("fingerprint") == F.col("of")).select("id", "fingerprint", "component_id")
+    return prints.join(groups, F.col("fingerprint") == F.col("of")).select(
+        "id", "fingerprint", "component_id", "text_sha256"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id; all columns kept.
+
+    Rows without an id only stand for each other if their fingerprints are equal.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+    of_group = ["component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("without_id")]
+    first = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy(*of_group)
+    chosen = first.agg(F.min("text_sha256").alias("text_sha256")).withColumnRenamed("component_id", "id")
+    return one_row_each(docs, chosen, id_col, text_col)
