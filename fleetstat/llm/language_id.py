@@ -71,36 +71,39 @@ def rows_of(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["lang", "term", "n"])
 
 
-def frequency_table(counts: DataFrame, langs: list[str], limit: int) -> dict[str, np.ndarray]:
-    """Counts per language of the most frequent terms; ``limit`` bounds what reaches the driver."""
+def frequency_table(counts: DataFrame, langs: list[str], limit: int) -> tuple[list[str], np.ndarray]:
+    """The most frequent terms and their counts in each language; ``limit`` bounds what reaches the driver."""
     each = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"l{i}") for i, lang in enumerate(langs)]
     terms = most_frequent(checkpointed(counts.groupBy("term").agg(F.sum("n").alias("n"), *each)), limit).toArrow()
     table = np.stack([terms[f"l{i}"].to_numpy() for i in range(len(langs))], axis=1).astype(float)
-    return dict(zip(terms["term"].to_pylist(), table))
+    return terms["term"].to_pylist(), table
 
 
 class LanguageModel:
     """Log frequencies of words and n-grams in each language."""
 
-    def __init__(self, langs: list[str], words: dict[str, np.ndarray], pieces: dict[str, np.ndarray]):
+    def __init__(self, langs: list[str], words: tuple[list[str], np.ndarray], pieces: tuple[list[str], np.ndarray]):
         self.langs = langs
-        self.words = self.log_frequencies(words, lambda term: 0)
-        self.pieces = self.log_frequencies(pieces, len)
+        self.words = {word: i for i, word in enumerate(words[0])}
+        self.word_logs = self.log_frequencies(words[1], np.zeros(len(words[0]), np.int64))
+        self.pieces = {piece: i for i, piece in enumerate(pieces[0])}
+        self.piece_logs = self.log_frequencies(pieces[1], np.array([len(p) for p in pieces[0]], np.int64))
 
     @staticmethod
-    def log_frequencies(counts: dict[str, np.ndarray], kind) -> dict[str, np.ndarray]:
-        totals: dict[int, np.ndarray] = {}
-        for term, n in counts.items():
-            totals[kind(term)] = totals.get(kind(term), 0) + n + SMOOTHING
-        return {term: np.log((n + SMOOTHING) / totals[kind(term)]) for term, n in counts.items()}
+    def log_frequencies(counts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """Logs of each term's share in the counts of its kind, by language."""
+        smooth = counts + SMOOTHING
+        totals = np.zeros((kinds.max(initial=0) + 1, counts.shape[1]))
+        np.add.at(totals, kinds, smooth)
+        return np.log(smooth / totals[kinds])
 
     def of_word(self, word: str) -> np.ndarray:
         """A word's log frequency in each language, from its longest known n-grams if it is unseen."""
         if (known := self.words.get(word)) is not None:
-            return known
+            return self.word_logs[known]
         for length in range(LONGEST_GRAM, 0, -1):
             if found := [self.pieces[g] for g in grams(word, length) if g in self.pieces]:
-                return np.mean(found, axis=0)
+                return self.piece_logs[found].mean(axis=0)
         return np.zeros(len(self.langs))
 
 
@@ -113,7 +116,7 @@ def train(docs: DataFrame, max_words: int = 200_000, max_grams: int = 200_000) -
     words = checkpointed(count_words(docs.where("text IS NOT NULL AND lang IS NOT NULL")))
     langs = sorted(row[0] for row in words.select("lang").distinct().collect())
     if not langs:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], ([], np.zeros((0, 0))), ([], np.zeros((0, 0))))
     return LanguageModel(langs, frequency_table(words, langs, max_words), frequency_table(count_grams(words), langs, max_grams))
 
 

@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetstat.llm.suffix_sorting import suffix_array
 from fleetstat.operators.dimensions import broadcast_if_small
@@ -275,7 +276,7 @@ def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     return joined.withColumn("removed_spans", removed).withColumn("kept_bytes", kept).drop("__id", "__hash", "__spans")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def whole_characters(data: pd.Series) -> pd.Series:
     """UTF-8 bytes as text, without the parts of characters that a removed span cut through."""
     return data.map(lambda b: bytes(b).decode("utf-8", "ignore"))

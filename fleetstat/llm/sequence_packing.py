@@ -70,7 +70,8 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
             break
         active.append(int(gain.argmax()))
         while True:
-            best = np.linalg.lstsq(matrix[:, active], target, rcond=None)[0]
+            used = matrix[:, active]
+            best = np.linalg.solve(used.T @ used + 1e-9 * np.eye(len(active)), used.T @ target)
             if best.min() > 0:
                 x[active] = best
                 break
@@ -79,7 +80,9 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
             share = np.min(now[down] / np.maximum(now[down] - best[down], 1e-300))
             x[active] = np.maximum(0, now + share * (best - now))
             active = [a for a in active if x[a] > tolerance]
-            x[[i for i in range(len(x)) if i not in set(active)]] = 0
+            kept = x[active]
+            x[:] = 0
+            x[active] = kept
             if not active:
                 break
     return x
