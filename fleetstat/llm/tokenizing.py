@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -41,8 +42,8 @@ class PieceMemo(dict):
         new = [p for p in pieces if p not in self]
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self[piece] = np.array(found.ids, "<u4").tobytes()
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[piece] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the tokenizer gives them for the whole text."""
