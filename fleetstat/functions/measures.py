@@ -35,6 +35,15 @@ STATE_COLUMNS = [
 ]
 
 
+def weighted_amount(amount: Column | str, weight: Column | str) -> Column:
+    """An exact sum of money times a row count, with all its places.
+
+    The types are narrowed first: Spark rounds the product of wider decimals to six places.
+    """
+    amount, weight = (F.col(c) if isinstance(c, str) else c for c in (amount, weight))
+    return amount.cast("decimal(27,10)") * weight.cast("decimal(10,0)")
+
+
 def partial_measures() -> list[Column]:
     """Aggregate expressions over typed rentals producing the measure state."""
     return [
@@ -58,7 +67,7 @@ def merge_measures(weight: Column | None = None) -> list[Column]:
     return [
         F.sum(w("n_rows")).alias("n_rows"),
         F.sum(w("n_amount")).alias("n_amount"),
-        F.sum(w("sum_amount")).alias("sum_amount"),
+        F.sum("sum_amount" if weight is None else weighted_amount("sum_amount", weight)).alias("sum_amount"),
         F.max("max_amount").alias("max_amount"),
         F.min("min_amount").alias("min_amount"),
         F.sum(w("n_seconds")).alias("n_seconds"),

@@ -17,11 +17,11 @@ LOCATION_ID_PATTERN = r"^\s*([+-]?\d+)(?:\.\d+)?\s*$"
 
 # Times must be exactly this shape; the cast below then rejects impossible
 # calendar values (2023-02-29, hour 24, second 60).
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
-# Amounts are held as exact decimals with six places, which covers sub-cent
-# amounts and keeps the value in a 64-bit unscaled form for fast arithmetic.
-AMOUNT_TYPE = DecimalType(18, 6)
+# Amounts are held as exact decimals: 17 digits before the point, 10 after it. Sums of them fit
+# the widest decimal without losing places.
+AMOUNT_TYPE = DecimalType(27, 10)
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
 
@@ -40,6 +40,12 @@ def amount_decimal(c: Column | str) -> Column:
     return F.trim(_col(c)).try_cast(AMOUNT_TYPE)
 
 
+def amount_double(c: Column | str) -> Column:
+    """The amount as the nearest DOUBLE to its text (trimmed); NULL when it is not a number."""
+    text = F.trim(_col(c))
+    return F.when(text.try_cast("decimal(38,0)").isNotNull(), text.try_cast("double"))
+
+
 def zone_free_timestamp(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as TIMESTAMP_NTZ, else NULL.
 

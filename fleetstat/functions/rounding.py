@@ -34,7 +34,7 @@ def cents_to_double(cents: Column) -> Column:
 
 def mean_money(total: Column, count: Column) -> Column:
     """Exact mean of decimal money values, rounded to cents, as DOUBLE."""
-    return cents_to_double(half_up_cents(total * 100, count))
+    return cents_to_double(half_up_cents(total.cast("decimal(30,10)") * 100, count))
 
 
 def hours_from_seconds(seconds: Column) -> Column:

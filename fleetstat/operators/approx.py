@@ -7,21 +7,26 @@ of all rows costs no more network than a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstat.operators.dimensions import bounded_size
 
-# HyperLogLog++ relative standard deviation. 1% keeps estimates well inside a
-# 5% relative bound (small counts are counted almost exactly).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a distinct-count sketch's registers. 2^14 give a standard error of 0.8%, and
+# groups far smaller than that are counted almost exactly.
+SKETCH_LOG_SIZE = 14
 
 # Percentile sketch accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
+def approx_distinct(column: str, log_size: int) -> Column:
+    """Estimated number of distinct values that are not NULL; 0 for a group without any."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, log_size)), F.lit(0))
+
+
 def approx_unique_vehicles(rentals: DataFrame, vehicles: DataFrame,
-                           rsd: float = DISTINCT_RSD) -> DataFrame:
+                           log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Estimated distinct vehicles per (pickup_location, vehicle_type).
 
     Repeated vehicles rows do not change a distinct count, so the vehicle
@@ -37,7 +42,7 @@ def approx_unique_vehicles(rentals: DataFrame, vehicles: DataFrame,
     else:
         joined = pairs.distinct().join(types, "vehicle_id", "left")
     return joined.groupBy("pickup_location", "vehicle_type").agg(
-        F.approx_count_distinct("vehicle_id", rsd).alias("approx_unique_vehicles")
+        approx_distinct("vehicle_id", log_size).alias("approx_unique_vehicles")
     )
 
 
@@ -58,8 +63,8 @@ def approx_amount_quantiles(rentals: DataFrame,
     )
 
 
-def approx_daily_active_users(rentals: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_users(rentals: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Estimated distinct renter ids per start date."""
     return rentals.groupBy("rental_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_active_users")
+        approx_distinct("user_id", log_size).alias("approx_active_users")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetstat.functions.parse import (
     amount_decimal,
+    amount_double,
     calendar_days_between,
     epoch_seconds,
     location_id,
@@ -35,7 +36,7 @@ PREPARED_COLUMNS = [
 def typed_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rentals with parsed values.
 
-    Empty ids count as NULL. Adds ``pickup_location`` (INT), ``amount`` (exact DECIMAL(18,6)),
+    Empty ids count as NULL. Adds ``pickup_location`` (INT), ``amount`` (exact DECIMAL(27,10)),
     ``total_amount`` (DOUBLE), ``rental_start`` / ``rental_end``
     (TIMESTAMP_NTZ), ``start_epoch`` / ``end_epoch`` (BIGINT seconds),
     ``duration_seconds`` (BIGINT), ``rental_duration_hours`` (DOUBLE,
@@ -51,7 +52,7 @@ def typed_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in ("transaction_id", "user_id", "vehicle_id")],
         location_id("pickup_location").alias("pickup_location"),
         amount.alias("amount"),
-        amount.cast("double").alias("total_amount"),
+        amount_double("total_amount").alias("total_amount"),
         start.alias("rental_start"),
         end.alias("rental_end"),
         *keep,

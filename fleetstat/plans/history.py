@@ -77,7 +77,7 @@ def monthly_revenue(rentals: DataFrame, users: DataFrame | None = None) -> DataF
 
 
 DAILY_TABLE_SCHEMA = (
-    "daily_transaction_count BIGINT, daily_revenue DOUBLE, exact_revenue DECIMAL(38,6), "
+    "daily_transaction_count BIGINT, daily_revenue DOUBLE, exact_revenue DECIMAL(38,10), "
     "last_batch BIGINT, rental_date DATE"
 )
 
@@ -134,7 +134,8 @@ class IncrementalDailyTable:
             exact = F.when(applied, old["exact_revenue"]).otherwise(
                 F.when(old["exact_revenue"].isNull(), F.col("d_sum"))
                 .when(F.col("d_sum").isNull(), old["exact_revenue"])
-                .otherwise(old["exact_revenue"] + F.col("d_sum"))).cast("decimal(38,6)")
+                .otherwise(old["exact_revenue"].cast("decimal(37,10)") + F.col("d_sum").cast("decimal(37,10)"))
+            ).cast("decimal(38,10)")
             out = merged.select(
                 count.cast("long").alias("daily_transaction_count"),
                 exact.cast("double").alias("daily_revenue"),

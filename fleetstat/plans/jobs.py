@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstat.operators.prepare import typed_rentals
-from fleetstat.operators.quality import REQUIRED_COLUMNS
+from fleetstat.operators.quality import REQUIRED_COLUMNS, MissingColumnsError
 from fleetstat.plans import metrics, reports
 from fleetstat.session import new_work_dir
 from fleetstat.sources.catalog import METRIC_TABLE_NAMES, register_metric_tables
 from fleetstat.sources.csv import read_csv_dataset, whole_header_checks, write_csv
 from fleetstat.sources.sinks import write_parquet
 
-RENTAL_OPTIONAL = ("transaction_id", "user_id", "vehicle_id", "dropoff_location")
+RENTAL_OPTIONAL = (
+    "transaction_id", "user_id", "vehicle_id", "pickup_location", "dropoff_location",
+)
 
 # Columns each job needs from the rentals.
 VEHICLE_JOB_RENTAL_COLUMNS = (
@@ -54,22 +56,27 @@ class RawInputs:
 def read_inputs(spark: SparkSession, input_root: str, rental_columns: tuple[str, ...],
                 vehicles: bool = False, users: bool = False,
                 locations: bool = False) -> RawInputs:
-    """Read and check the raw CSV folders a job needs. Raises before any write."""
-    root = input_root.rstrip("/")
-    out = RawInputs(
-        rentals=read_csv_dataset(spark, f"{root}/rental_transactions", "rental_transactions",
-                                 required=rental_columns, optional=RENTAL_OPTIONAL)
-    )
-    if vehicles:
-        out.vehicles = read_csv_dataset(spark, f"{root}/vehicles", "vehicles",
-                                        required=REQUIRED_COLUMNS["vehicles"])
-    if users:
-        out.users = read_csv_dataset(spark, f"{root}/users", "users",
-                                     required=REQUIRED_COLUMNS["users"])
-    if locations:
-        out.locations = read_csv_dataset(spark, f"{root}/locations", "locations",
-                                         required=REQUIRED_COLUMNS["locations"])
-    return out
+    """Read and check the raw CSV folders a job needs.
+
+    Raises before any write, once, naming the missing columns of all of them.
+    """
+    wanted = {"rental_transactions": rental_columns}
+    wanted |= {name: REQUIRED_COLUMNS[name]
+               for name, used in (("vehicles", vehicles), ("users", users), ("locations", locations)) if used}
+    found, faults = {}, []
+    for name, required in wanted.items():
+        try:
+            found[name] = read_csv_dataset(
+                spark, f"{input_root.rstrip('/')}/{name}", name, required=required,
+                optional=RENTAL_OPTIONAL if name == "rental_transactions" else (),
+            )
+        except MissingColumnsError as fault:
+            faults.append(fault)
+    if len(faults) == 1:
+        raise faults[0]
+    if faults:
+        raise MissingColumnsError("input", [f"{f.dataset}.{c}" for f in faults for c in f.missing])
+    return RawInputs(found.pop("rental_transactions"), **found)
 
 
 def stage_typed_rentals(spark: SparkSession, rentals: DataFrame) -> DataFrame:

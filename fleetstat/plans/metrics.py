@@ -16,6 +16,7 @@ from fleetstat.functions.measures import (
     final_measures,
     merge_measures,
     partial_measures,
+    weighted_amount,
 )
 from fleetstat.functions.rounding import hours_from_seconds, mean_hours, round_money
 from fleetstat.functions.parse import location_id
@@ -158,7 +159,7 @@ def daily_state(rentals: DataFrame, users: DataFrame | None = None) -> DataFrame
         .groupBy("rental_date")
         .agg(
             F.sum("extra").alias("n_rows"),
-            F.sum(F.col("amount") * F.col("extra")).alias("sum_amount"),
+            F.sum(weighted_amount("amount", "extra")).alias("sum_amount"),
         )
     )
     return base.unionByName(correction).groupBy("rental_date").agg(
@@ -204,7 +205,7 @@ def user_metrics_from(state: DataFrame, users: DataFrame) -> DataFrame:
     return joined.select(
         "user_id", "first_name", "last_name", "email",
         (F.col("n_rows") * weight).alias("total_transactions"),
-        round_money(F.col("sum_amount") * weight).alias("total_spent"),
+        round_money(weighted_amount("sum_amount", weight)).alias("total_spent"),
         m["avg_transaction"].alias("avg_transaction_value"),
         F.col("max_amount").alias("max_transaction"),
         F.col("min_amount").alias("min_transaction"),
@@ -347,7 +348,7 @@ def city_vehicle_metrics(rentals: DataFrame, vehicles: DataFrame,
     merged = joined.groupBy("pickup_location", "city", "vehicle_type").agg(
         F.sum(F.col("n_ids") * weight).alias("total_transactions"),
         F.sum(F.col("n_amount") * weight).alias("n_amount"),
-        F.sum(F.col("sum_amount") * weight).alias("sum_amount"),
+        F.sum(weighted_amount("sum_amount", weight)).alias("sum_amount"),
         F.max("max_amount").alias("max_transaction"),
         F.min("min_amount").alias("min_transaction"),
     )
@@ -355,8 +356,8 @@ def city_vehicle_metrics(rentals: DataFrame, vehicles: DataFrame,
         "pickup_location", "city", "vehicle_type",
         F.col("sum_amount").cast("double").alias("total_revenue"),
         "total_transactions",
-        F.when(F.col("n_amount") > 0, F.col("sum_amount") / F.col("n_amount"))
-        .cast("double").alias("avg_transaction"),
+        F.when(F.col("n_amount") > 0, F.col("sum_amount").cast("double") / F.col("n_amount"))
+        .alias("avg_transaction"),
         "max_transaction", "min_transaction",
     )
 
@@ -369,15 +370,15 @@ def hourly_completions(rentals: DataFrame, lateness_hours: int = 48) -> DataFram
     ``lateness_hours``; this is the batch form of the streaming job, with
     the same result over the same rows.
     """
-    from fleetstat.functions.parse import epoch_seconds, hour_start
+    from fleetstat.functions.parse import hour_start
 
     hour = hour_start("rental_end")
     rows = rentals.where(F.col("rental_end").isNotNull()).select(
         "pickup_location", "amount", "loaded_at", hour.alias("window_start")
     )
     kept = rows.where(
-        epoch_seconds(F.col("loaded_at").cast("timestamp_ntz"))
-        <= epoch_seconds("window_start") + (lateness_hours + 1) * 3600
+        F.col("loaded_at").cast("timestamp_ntz")
+        <= F.col("window_start") + F.make_dt_interval(hours=F.lit(lateness_hours + 1))
     )
     return kept.groupBy("pickup_location", "window_start").agg(
         F.count(F.lit(1)).alias("transaction_count"),

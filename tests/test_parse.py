@@ -29,8 +29,8 @@ def test_amounts(spark):
     got = _one(spark, amount_decimal("s").cast("string"),
                ["12.50", " 15.02 ", "219.035", "-13.22", "12", "abc", "N/A", "", "12,50", "$45.00",
                 "45.1000000000", "NaN", None])
-    assert got == ["12.500000", "15.020000", "219.035000", "-13.220000", "12.000000", None, None, None,
-                   None, None, "45.100000", None, None]
+    assert got == ["12.5000000000", "15.0200000000", "219.0350000000", "-13.2200000000", "12.0000000000", None, None, None,
+                   None, None, "45.1000000000", None, None]
 
 
 def test_times_are_zone_free_and_strict(spark):
