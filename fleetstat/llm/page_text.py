@@ -17,7 +17,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from fleetstat.operators.dimensions import broadcast_if_small
 from fleetstat.session import checkpointed
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9]*)([^>]*)>|([^<]+|<)", re.S | re.I)
@@ -81,10 +83,16 @@ def blocks_of(page: str) -> tuple[list[Block], Counter]:
     return blocks, places
 
 
+def text_token(place: str, text: str) -> int:
+    """A text at a place, or a place alone, as a signed 64-bit number."""
+    number = xxh64_intdigest(f"{place}\t{text}".encode("utf-8", "surrogatepass"))
+    return number - (number >> 63 << 64)
+
+
 def occurrences(pages: DataFrame) -> DataFrame:
-    """``(host, token, page, n, chars)`` for each place and each text of ``pages(host, row, html)``.
+    """``(host, token, place, row, n, chars)`` for each place and each text of ``pages(host, row, html)``.
 
-    A text's token starts with its place and a tab. ``chars`` counts the article text inside a place.
+    ``token`` is a hash. A text has no ``place``; ``chars`` counts the article text inside a place.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,13 +105,14 @@ def occurrences(pages: DataFrame) -> DataFrame:
                     while place and not outside:
                         chars[place] += len(text)
                         place = place.rpartition("/")[0]
-                texts = Counter(f"{place}\t{text}" for place, outside, text in blocks if not outside)
-                out += [(host, t, row, n, chars[t]) for t, n in (places + texts).items()]
-            kinds = pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()
+                texts = Counter(text_token(place, text) for place, outside, text in blocks if not outside)
+                out += [(host, text_token(p, ""), p, row, n, chars[p]) for p, n in places.items()]
+                out += [(host, t, None, row, n, 0) for t, n in texts.items()]
+            kinds = pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()
             yield pa.record_batch([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names)
 
-    names = ["host", "token", "row", "n", "chars"]
-    return pages.mapInArrow(counted, "host string, token string, row long, n long, chars long")
+    names = ["host", "token", "place", "row", "n", "chars"]
+    return pages.mapInArrow(counted, "host string, token long, place string, row long, n long, chars long")
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -114,22 +123,20 @@ def templates(pages: DataFrame) -> DataFrame:
     """
     vectors = (
         occurrences(pages)
-        .groupBy("host", F.xxhash64("token").alias("token_hash"))
+        .groupBy("host", "token", "place")
         .agg(
             F.bit_xor(F.xxhash64("row", "n")).alias("vector"),
             F.count("*").alias("pages"),
             F.sum("chars").alias("chars"),
-            F.first("token").alias("token"),
         )
     )
     whole = pages.groupBy("host").agg(F.bit_xor(F.xxhash64("row", F.lit(1).cast("long"))).alias("all"), F.count("*").alias("n_pages"))
     whole = checkpointed(whole).withColumnRenamed("host", "of")
     # Whatever is in the template stands on every page, so a host's template is no longer than a page.
     template = checkpointed(vectors).join(whole, F.expr("host = of AND vector = all AND pages = n_pages"))
-    is_place = ~F.col("token").contains("\t")
     return template.groupBy("host").agg(
-        F.collect_list(F.when(is_place, F.struct("token", "chars"))).alias("places"),
-        F.collect_list(F.when(~is_place & (F.col("n_pages") >= LEAST_PAGES), F.col("token"))).alias("fixed"),
+        F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "chars"))).alias("places"),
+        F.collect_list(F.when(F.col("place").isNull() & (F.col("n_pages") >= LEAST_PAGES), F.col("token"))).alias("fixed"),
     )
 
 
@@ -147,9 +154,9 @@ def article_slot(places: list[tuple[str, int]]) -> str:
     return max((p for p, n in held if n >= 0.7 * most), key=lambda p: (p.count("/"), p), default="")
 
 
-def main_text(page: str, slot: str, fixed: set[str]) -> str:
+def main_text(page: str, slot: str, fixed: set[int]) -> str:
     """The blocks in ``slot``, one a line, less those that stand on every page."""
-    blocks = [(f"{place}\t{text}", place, text) for place, outside, text in blocks_of(page)[0] if not outside]
+    blocks = [(text_token(place, text), place, text) for place, outside, text in blocks_of(page)[0] if not outside]
     inside = [b for b in blocks if b[1] == slot or b[1].startswith(f"{slot}/")]
     own = [b for b in blocks if "/article" in b[1]]  # a page that departs from the template
     chosen = inside or own or blocks
@@ -166,13 +173,13 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     known = checkpointed(templates(rows.where("html <> ''").select("host", F.xxhash64("id", "url").alias("row"), "html")))
-    joined = rows.join(known.withColumnRenamed("host", "of"), F.col("host") == F.col("of"), "left").drop("of", "host")
+    joined = rows.join(broadcast_if_small(known.withColumnRenamed("host", "of")), F.col("host") == F.col("of"), "left").drop("of", "host")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for page, places, fixed in zip(batch["html"].to_pylist(), batch["places"].to_pylist(), batch["fixed"].to_pylist()):
-                slot = article_slot([(p["token"], p["chars"]) for p in places or []])
+                slot = article_slot([(p["place"], p["chars"]) for p in places or []])
                 texts.append(main_text(page, slot, set(fixed or [])))
             yield pa.record_batch([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
