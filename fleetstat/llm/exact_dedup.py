@@ -75,10 +75,12 @@ def duplicate_classes(
 
 def one_row_each(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The row of ``docs`` for each ``(id, text_sha256)`` of ``chosen``; one of them if it is repeated."""
+    # One column as the key, so that the join's partitioning also serves the numbering.
+    key = lambda sha, number: F.concat_ws("/", sha, number.cast("string"))
+    wanted = checkpointed(chosen.select(key(F.col("text_sha256"), F.col("id")).alias("__wanted")).distinct())
     sha = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    wanted = checkpointed(chosen.select(F.col("id").alias("__id"), F.col("text_sha256").alias("__sha")).distinct())
-    joined = docs.join(wanted, (sha == F.col("__sha")) & docs[id_col].eqNullSafe(F.col("__id")))
-    place = F.row_number().over(Window.partitionBy("__sha", "__id").orderBy("__sha"))
+    joined = docs.withColumn("__key", key(sha, docs[id_col])).join(wanted, F.col("__key") == F.col("__wanted"))
+    place = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
     return joined.withColumn("__place", place).where("__place = 1").select(*[docs[c] for c in docs.columns])
 
 
