@@ -55,6 +55,13 @@ def zone_free_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def either_date(c: Column | str) -> Column:
+    """``yyyy-MM-dd`` or ``dd/MM/yyyy`` text as a DATE; NULL when it is not a real date."""
+    c = _col(c)
+    iso = F.regexp_replace(c, r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$2-$1")
+    return F.when(iso.rlike(r"^\d{4}-\d{2}-\d{2}\z"), iso.try_cast("date"))
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a zone-free timestamp.
 

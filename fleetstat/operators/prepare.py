@@ -18,6 +18,7 @@ from fleetstat.functions.parse import (
     location_id,
     zone_free_timestamp,
 )
+from fleetstat.operators.versions import current_versions
 
 # Columns of the typed rental table, in order.
 PREPARED_COLUMNS = [
@@ -73,3 +74,8 @@ def typed_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def prepare_rentals(raw: DataFrame) -> DataFrame:
     """The typed rental table: one row per raw row, nine columns."""
     return typed_rentals(raw).select(*PREPARED_COLUMNS)
+
+
+def typed_current_rentals(raw: DataFrame) -> DataFrame:
+    """The current version of each rental, typed, with its raw ``dropoff_location``."""
+    return typed_rentals(current_versions(raw), keep=("dropoff_location",))

@@ -76,6 +76,19 @@ def monthly_revenue(rentals: DataFrame, users: DataFrame | None = None) -> DataF
     )
 
 
+def late_landing_report(rentals: DataFrame, lateness: dt.timedelta = dt.timedelta(hours=48)) -> DataFrame:
+    """Per landing day, the rows landed more than ``lateness`` after their rental ended.
+
+    Also lists the start dates of those rentals: the days whose published
+    figures the landing changes.
+    """
+    landed = F.col("loaded_at").cast("timestamp_ntz")
+    late = rentals.where(landed > F.col("rental_end") + F.lit(lateness))
+    per_pair = late.groupBy(landed.cast("date").alias("landing_date"), "rental_date").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy("landing_date").agg(
+        F.sum("n").alias("late_rows"), F.array_sort(F.collect_list("rental_date")).alias("restated_days"))
+
+
 DAILY_TABLE_SCHEMA = (
     "daily_transaction_count BIGINT, daily_revenue DOUBLE, exact_revenue DECIMAL(38,10), "
     "last_batch BIGINT, rental_date DATE"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetstat.operators import approx, quality
 from fleetstat.operators.prepare import prepare_rentals as _prepare
-from fleetstat.operators.prepare import typed_rentals
-from fleetstat.plans import history, metrics, reports
+from fleetstat.operators.prepare import typed_current_rentals, typed_rentals
+from fleetstat.plans import fleet, history, metrics, renters, reports
 from fleetstat.session import new_work_dir
 from fleetstat.sources import tables
 
@@ -234,6 +234,41 @@ def restated_days(spark: SparkSession, root: str,
     )
 
 
+def late_landing_report(spark: SparkSession, root: str,
+                        lateness: dt.timedelta = dt.timedelta(hours=48)) -> DataFrame:
+    return history.late_landing_report(_typed(spark, root, keep=("loaded_at",)), lateness)
+
+
+# Fleet and renters --------------------------------------------------------------
+
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return typed_current_rentals(tables.rentals(spark, root))
+
+
+def vehicle_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.vehicle_utilization(_current(spark, root), tables.vehicles(spark, root))
+
+
+def location_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.location_imbalance(_current(spark, root))
+
+
+def unrecorded_transfers(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.unrecorded_transfers(_current(spark, root))
+
+
+def list_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.list_price_comparison(_typed(spark, root), tables.vehicles(spark, root))
+
+
+def repeat_renters(spark: SparkSession, root: str) -> DataFrame:
+    return renters.repeat_renters(_current(spark, root), tables.users(spark, root))
+
+
+def renter_scores(spark: SparkSession, root: str) -> DataFrame:
+    return renters.renter_scores(_current(spark, root))
+
+
 # Approximate ------------------------------------------------------------------
 
 def approx_unique_vehicles(spark: SparkSession, root: str) -> DataFrame:

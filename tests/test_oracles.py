@@ -10,6 +10,7 @@ import pytest
 
 from fleetstat import queries as q
 from fleetstat.operators import quality_sql as qs
+from fleetstat.plans import fleet_sql as fs
 from fleetstat.plans import metrics_sql as ms
 from fleetstat.plans import reports_sql as rs
 from tests.conftest import data_root
@@ -56,6 +57,13 @@ CASES = {
     "duplicate_dimension_keys": (q.duplicate_dimension_keys, qs.DUPLICATE_DIMENSION_KEYS_SQL),
     "repeated_rentals": (q.repeated_rentals, qs.REPEATED_RENTALS_SQL),
     "current_rentals": (q.current_rentals, qs.CURRENT_RENTALS_SQL),
+    "vehicle_utilization": (q.vehicle_utilization, fs.VEHICLE_UTILIZATION_SQL),
+    "location_imbalance": (q.location_imbalance, fs.LOCATION_IMBALANCE_SQL),
+    "unrecorded_transfers": (q.unrecorded_transfers, fs.UNRECORDED_TRANSFERS_SQL),
+    "list_price_comparison": (q.list_price_comparison, fs.LIST_PRICE_COMPARISON_SQL),
+    "repeat_renters": (q.repeat_renters, fs.REPEAT_RENTERS_SQL),
+    "renter_scores": (q.renter_scores, fs.RENTER_SCORES_SQL),
+    "late_landing_report": (q.late_landing_report, fs.LATE_LANDING_REPORT_SQL),
 }
 
 ORDERED = {"daily_trend", "monthly_revenue"}
