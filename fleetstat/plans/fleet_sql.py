@@ -70,6 +70,31 @@ SELECT vehicle_type, count(*), CAST(sum(amount) AS DOUBLE), sum(price),
   CASE WHEN sum(price) <> 0 THEN CAST(sum(amount) AS DOUBLE) / sum(price) END
 FROM pairs WHERE amount IS NOT NULL AND price IS NOT NULL GROUP BY vehicle_type"""
 
+CLEAN_RENTALS_SQL = (
+    _CURRENT.replace("nullif(transaction_id, '')",
+                     "total_amount AS amount_text, rental_start_time AS start_text, rental_end_time AS end_text,"
+                     " pickup_location AS pickup_text, nullif(transaction_id, '')", 1)
+    + """
+, checked AS (
+  SELECT *, nullif(concat_ws(',',
+    CASE WHEN amount_text <> '' AND amount IS NULL THEN 'amount_unparseable' END,
+    CASE WHEN end_text <> '' AND rental_end IS NULL THEN 'end_unparseable' END,
+    CASE WHEN pickup_text <> '' AND pickup_location IS NULL THEN 'location_unparseable' END,
+    CASE WHEN user_id IS NULL THEN 'missing_user' END,
+    CASE WHEN vehicle_id IS NULL THEN 'missing_vehicle' END,
+    CASE WHEN secs < 0 THEN 'negative_duration' END,
+    CASE WHEN start_text <> '' AND rental_start IS NULL THEN 'start_unparseable' END,
+    CASE WHEN pickup_location NOT IN (SELECT location_id FROM locs WHERE location_id IS NOT NULL)
+      THEN 'unknown_location' END,
+    CASE WHEN user_id NOT IN (SELECT user_id FROM users) THEN 'unknown_user' END,
+    CASE WHEN vehicle_id NOT IN (SELECT vehicle_id FROM vehicles) THEN 'unknown_vehicle' END), '') AS failed
+  FROM cur
+)
+SELECT transaction_id, user_id, vehicle_id, pickup_location, dropoff, rental_start, rental_end, total_amount,
+  failed IS NULL, failed
+FROM checked"""
+)
+
 LATE_LANDING_REPORT_SQL = f"""WITH {TYPED_RENTALS_CTE}
 SELECT CAST(loaded_at AS DATE), count(*),
   coalesce(list_sort(list(DISTINCT rental_date) FILTER (WHERE rental_date IS NOT NULL)), [])

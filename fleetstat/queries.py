@@ -323,6 +323,13 @@ def adhoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_ADHOC_SQL,
     return run_sql(spark, text, database)
 
 
+def clean_rentals_job(spark: SparkSession, root: str) -> DataFrame:
+    from fleetstat.plans.cleaning import clean_rentals_job as clean
+
+    raw = [tables.read_table(spark, root, name) for name in ("rental_transactions", "vehicles", "users", "locations")]
+    return clean(*raw, new_work_dir(spark, "clean-rentals"))
+
+
 def export_report_csv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     from fleetstat.sources.csv import read_csv_text, write_csv
 

@@ -63,6 +63,7 @@ CASES = {
     "list_price_comparison": (q.list_price_comparison, fs.LIST_PRICE_COMPARISON_SQL),
     "repeat_renters": (q.repeat_renters, fs.REPEAT_RENTERS_SQL),
     "renter_scores": (q.renter_scores, fs.RENTER_SCORES_SQL),
+    "clean_rentals_job": (q.clean_rentals_job, fs.CLEAN_RENTALS_SQL),
     "late_landing_report": (q.late_landing_report, fs.LATE_LANDING_REPORT_SQL),
 }
 
