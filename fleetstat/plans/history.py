@@ -38,23 +38,14 @@ def daily_metrics_as_of(rentals: DataFrame, users: DataFrame, cutoff: dt.datetim
 
 def restated_days(rentals: DataFrame, users: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Dates whose count or revenue changed after ``cutoff``, before and after."""
-    before = daily_metrics_as_of(rentals, users, cutoff).select(
-        "rental_date",
-        F.col("daily_transaction_count").alias("count_before"),
-        F.col("daily_revenue").alias("revenue_before"),
-    )
-    after = metrics.daily_metrics(rentals, users).select(
-        F.col("rental_date").alias("d"),
-        F.col("daily_transaction_count").alias("count_after"),
-        F.col("daily_revenue").alias("revenue_after"),
-    )
-    both = before.join(after, before["rental_date"].eqNullSafe(after["d"]), "full_outer")
-    out = both.select(
-        F.coalesce("rental_date", "d").alias("rental_date"),
-        F.coalesce("count_before", F.lit(0)).cast("long").alias("count_before"),
-        F.coalesce("count_after", F.lit(0)).cast("long").alias("count_after"),
-        "revenue_before",
-        "revenue_after",
+    landed = F.col("loaded_at").cast("timestamp_ntz") <= zone_free_literal(cutoff)
+    state = metrics.daily_state(rentals.withColumn("early", landed), users, keys=("early",))
+    early_count = F.when(F.col("early"), F.col("n_rows")).otherwise(0)
+    out = state.groupBy("rental_date").agg(
+        F.sum(early_count).cast("long").alias("count_before"),
+        F.sum("n_rows").cast("long").alias("count_after"),
+        F.sum(F.when(F.col("early"), F.col("sum_amount"))).cast("double").alias("revenue_before"),
+        F.sum("sum_amount").cast("double").alias("revenue_after"),
     )
     revenue_changed = (
         (F.col("revenue_before").isNull() != F.col("revenue_after").isNull())
@@ -181,17 +172,11 @@ def replay_daily_refresh(spark, rentals: DataFrame, users: DataFrame, root: str,
     final table, equal to the daily table over all rows.
     """
     table = IncrementalDailyTable(spark, f"{root.rstrip('/')}/daily", users)
-    from fleetstat.functions.parse import epoch_seconds
-
-    start = zone_free_literal(cutoff)
-    seconds = epoch_seconds(F.col("loaded_at").cast("timestamp_ntz")) - epoch_seconds(start)
-    tagged = rentals.withColumn(
-        "_batch",
-        F.when(F.col("loaded_at").cast("timestamp_ntz") <= start, F.lit(0)).otherwise(
-            F.floor(seconds / (batch_days * 86400)).cast("long") + 1
-        ),
-    )
-    last = tagged.agg(F.max("_batch")).first()[0]
-    for b in range(0, (last or 0) + 1):
-        table.apply(b, tagged.where(F.col("_batch") == b))
+    landed, start = F.col("loaded_at").cast("timestamp_ntz"), zone_free_literal(cutoff)
+    period = dt.timedelta(days=batch_days)
+    # A plain range of loaded_at reaches the scan, so a batch reads only the row groups it needs.
+    table.apply(0, rentals.where(landed <= start))
+    late = rentals.agg(F.ceil((F.max(landed) - start).cast("long") / period.total_seconds())).first()[0]
+    for b in range(1, (late or 0) + 2):
+        table.apply(b, rentals.where((landed > start + F.lit(period * (b - 1))) & (landed <= start + F.lit(period * b))))
     return table.read()

@@ -102,7 +102,8 @@ def write_city_vehicle_metrics(typed: DataFrame, vehicles: DataFrame, locations:
 
     Fails when output exists unless ``replace`` is set.
     """
-    write_parquet(metrics.city_vehicle_metrics(typed, vehicles, locations), path,
+    # The metric rows are few: one task, and so one file, for each city.
+    write_parquet(metrics.city_vehicle_metrics(typed, vehicles, locations).repartition("city"), path,
                   mode="overwrite" if replace else "errorifexists", partition_by=("city",))
 
 

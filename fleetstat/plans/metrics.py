@@ -22,6 +22,7 @@ from fleetstat.functions.rounding import hours_from_seconds, mean_hours, round_m
 from fleetstat.functions.parse import location_id
 from fleetstat.operators.dimensions import (
     attach_location_labels,
+    bounded_size,
     broadcast_if_small,
     location_labels,
     user_key_copies,
@@ -124,47 +125,42 @@ def location_metrics(rentals: DataFrame, locations: DataFrame) -> DataFrame:
 def repeated_user_ids(users: DataFrame) -> DataFrame:
     """(user_id, extra): user ids the users table holds ``1 + extra`` times, extra > 0.
 
-    The key set is computed once and checkpointed to the shared folder; it is
-    then broadcast when proven small, so pairing rentals with it needs no
-    shuffle of the rentals, and otherwise joined by a shuffle."""
+    Computed once and checkpointed to the shared folder, so that a size check
+    and a join can both read it."""
     from fleetstat.session import checkpointed
 
-    extra = (
+    return checkpointed(
         user_key_copies(users)
         .where(F.col("copies") > 1)
         .select("user_id", (F.col("copies") - 1).alias("extra"))
     )
-    return broadcast_if_small(checkpointed(extra))
 
 
-def daily_state(rentals: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """(rental_date, n_rows, sum_amount) with exact decimal sums.
+def daily_state(rentals: DataFrame, users: DataFrame | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """(rental_date, *keys, n_rows, sum_amount) with exact decimal sums.
 
-    Without users, one scan with map-side aggregation. With users, each
-    rental counts once per users row holding its user id (or once if none):
-    that equals the plain per-date totals plus ``copies - 1`` extra times the
-    rentals of user ids that the users table repeats. Those repeated ids are
-    few; they are broadcast when their size is proven small, so the fact
-    table is never shuffled by user id.
+    With users, each rental counts once per users row holding its user id (or
+    once if none). Only user ids that the users table repeats need a weight.
+    They are few as a rule: proven small, they are broadcast, and the rentals
+    are read once and never shuffled by user id. Otherwise rentals are summed
+    per user and date before they meet the repeated ids.
     """
-    base = rentals.groupBy("rental_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("sum_amount")
-    )
-    if users is None:
-        return base
-    extra = repeated_user_ids(users)
-    correction = (
-        rentals.select("user_id", "rental_date", "amount")
-        .join(extra, "user_id")
-        .groupBy("rental_date")
-        .agg(
-            F.sum("extra").alias("n_rows"),
-            F.sum(weighted_amount("amount", "extra")).alias("sum_amount"),
+    group = ["rental_date", *keys]
+    rows = rentals.select(*group, "user_id", F.lit(1).alias("n_rows"), F.col("amount").alias("sum_amount"))
+    if users is not None:
+        extra = repeated_user_ids(users)
+        if bounded_size(extra):
+            extra = F.broadcast(extra)
+        else:
+            rows = rows.groupBy(*group, "user_id").agg(
+                F.sum("n_rows").alias("n_rows"), F.sum("sum_amount").alias("sum_amount"))
+        weight = F.col("extra") + 1
+        rows = rows.join(extra, "user_id", "left").select(
+            *group, F.when(weight.isNull(), F.col("n_rows")).otherwise(F.col("n_rows") * weight).alias("n_rows"),
+            F.when(weight.isNull(), F.col("sum_amount")).otherwise(weighted_amount("sum_amount", weight))
+            .alias("sum_amount"),
         )
-    )
-    return base.unionByName(correction).groupBy("rental_date").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("sum_amount").alias("sum_amount")
-    )
+    return rows.groupBy(*group).agg(F.sum("n_rows").alias("n_rows"), F.sum("sum_amount").alias("sum_amount"))
 
 
 def daily_metrics(rentals: DataFrame, users: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from fleetstat.operators.prepare import typed_rentals
 from fleetstat.operators.quality import MissingColumnsError
 from fleetstat.plans import jobs, metrics
 from fleetstat.sources.csv import read_csv_dataset
-from fleetstat.sources.snapshots import SnapshotTable
 from fleetstat.streaming import rentals as streams
 
 COLUMNS = ("transaction_id", "user_id", "vehicle_id", "pickup_location", "dropoff_location",
@@ -79,6 +78,6 @@ def test_future_end_time_does_not_drop_later_rows(spark, scratch):
     want = metrics.hourly_completions(typed_rentals(landed, keep=("loaded_at",)))
     stream = streams.landing_stream(spark, f"{scratch}/land", max_files_per_trigger=1)
     streams.hourly_completions_stream(spark, stream, f"{scratch}/hourly", f"{scratch}/ckpt")
-    got = SnapshotTable(spark, f"{scratch}/hourly").read()
+    got = streams.hourly_table(spark, f"{scratch}/hourly").read()
     key = lambda df: sorted(map(tuple, df.select("pickup_location", "window_start", "transaction_count", "revenue").collect()))
     assert key(got) == key(want) and len(key(want)) == 2

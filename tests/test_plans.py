@@ -42,3 +42,9 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(df)
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "total_amount" in scan and "vehicle_id" not in scan and "user_id" not in scan
+
+
+def test_daily_tables_scan_rentals_once(spark):
+    for fn in (q.daily_metrics, q.restated_days):
+        scans = [line for line in _plan(fn(spark, data_root(ROOT_SCALE))).splitlines() if "rental_start_time" in line and "FileScan" in line]
+        assert len(scans) == 1

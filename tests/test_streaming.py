@@ -5,10 +5,11 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetstat import queries as q
 from fleetstat.sources import tables
-from fleetstat.sources.snapshots import SnapshotTable
+from fleetstat.sources.changes import ChangeTable, newest_by
 from fleetstat.streaming import rentals as streams
 from tests.conftest import data_root
 from tests.support import assert_same_rows
@@ -68,44 +69,70 @@ def test_daily_stream_across_restart_equals_batch(spark, scratch, landing):
     _move(staged[1:], land)
     streams.daily_metrics_stream(spark, streams.landing_stream(spark, land, max_files_per_trigger=2),
                                  users, out, ckpt)
-    assert_same_rows(_rows(SnapshotTable(spark, out).read()), _rows(q.daily_metrics(spark, root)))
+    assert_same_rows(_rows(streams.daily_table(spark, out).read()), _rows(q.daily_metrics(spark, root)))
 
 
-def test_vehicle_location_and_user_streams_equal_batch(spark, scratch, landing):
-    root, land, staged = landing
-    _move(staged, land)
+def _vehicle_locations(spark, root, stream, out, ckpt):
     streams.vehicle_location_metrics_stream(
-        spark, streams.landing_stream(spark, land, max_files_per_trigger=2),
-        tables.vehicles(spark, root), tables.locations(spark, root),
-        os.path.join(scratch, "vlm"), os.path.join(scratch, "ck1"))
-    got = SnapshotTable(spark, os.path.join(scratch, "vlm", "metrics")).read()
-    assert_same_rows(_rows(got), _rows(q.vehicle_location_metrics(spark, root)))
-    streams.user_metrics_stream(
-        spark, streams.landing_stream(spark, land, max_files_per_trigger=2),
-        tables.users(spark, root), os.path.join(scratch, "um"), os.path.join(scratch, "ck2"))
-    got = SnapshotTable(spark, os.path.join(scratch, "um", "metrics")).read()
-    assert_same_rows(_rows(got), _rows(q.user_metrics(spark, root)))
-
-
-def test_current_and_hourly_streams_equal_batch(spark, scratch, landing):
+        spark, stream, tables.vehicles(spark, root), tables.locations(spark, root), out, ckpt)
+    return streams.vehicle_location_table(spark, os.path.join(out, "metrics"))
+
+
+def _users(spark, root, stream, out, ckpt):
+    streams.user_metrics_stream(spark, stream, tables.users(spark, root), out, ckpt)
+    return streams.user_table(spark, out)
+
+
+def _current(spark, root, stream, out, ckpt):
+    streams.current_rentals_stream(spark, stream, out, ckpt)
+    return streams.current_table(spark, out)
+
+
+def _hourly(spark, root, stream, out, ckpt):
+    streams.hourly_completions_stream(spark, stream, out, ckpt)
+    return streams.hourly_table(spark, out)
+
+
+@pytest.mark.parametrize("run, batch", [
+    (_vehicle_locations, q.vehicle_location_metrics), (_users, q.user_metrics),
+    (_current, q.current_rentals), (_hourly, q.hourly_completions),
+])
+def test_stream_across_restart_equals_batch(spark, scratch, landing, run, batch):
     root, land, staged = landing
-    _move(staged, land)
-    streams.current_rentals_stream(spark, streams.landing_stream(spark, land, max_files_per_trigger=1),
-                                   os.path.join(scratch, "cur"), os.path.join(scratch, "ck1"))
-    got = SnapshotTable(spark, os.path.join(scratch, "cur")).read()
-    assert_same_rows(_rows(got), _rows(q.current_rentals(spark, root)))
-    streams.hourly_completions_stream(spark, streams.landing_stream(spark, land, max_files_per_trigger=1),
-                                      os.path.join(scratch, "hr"), os.path.join(scratch, "ck2"))
-    got = SnapshotTable(spark, os.path.join(scratch, "hr")).read()
-    assert_same_rows(_rows(got), _rows(q.hourly_completions(spark, root)))
-
-
-def test_snapshot_batch_applies_once(spark, scratch):
-    table = SnapshotTable(spark, os.path.join(scratch, "t"))
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    assert table.apply(0, lambda prev: rows)
-    assert not table.apply(0, lambda prev: rows.union(rows))
-    assert sorted(_rows(table.read())) == [(1, "a"), (2, "b")]
+    for files in staged[:2], staged[2:]:
+        _move(files, land)
+        stream = streams.landing_stream(spark, land, max_files_per_trigger=1)
+        table = run(spark, root, stream, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert_same_rows(_rows(table.read()), _rows(batch(spark, root)))
+
+
+def test_change_table_applies_batches_once_and_keeps_the_newest(spark, scratch):
+    table = ChangeTable(spark, os.path.join(scratch, "t"), newest_by("k"), full_every=2)
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "k int, v string")
+
+    assert table.read() is None
+    assert table.add(0, rows((1, "a"), (2, "b"), (None, "c")))
+    assert not table.add(0, rows((1, "x")))
+    for batch, value in enumerate("defg", 1):
+        assert table.add(batch, rows((2, value), (2, value), (None, value)))
+    assert sorted(_rows(table.read()), key=str) == [(1, "a"), (2, "g"), (2, "g"), (None, "g")]
+    assert sorted(_rows(table.read(2)), key=str) == [(1, "a"), (2, "e"), (2, "e"), (None, "e")]
+    assert sorted(_rows(table.changes(1)), key=str) == [(2, "d"), (2, "d"), (None, "d")]
+
+
+def test_csv_file_with_other_header_stops_the_stream(spark, scratch):
+    land = os.path.join(scratch, "csv")
+    os.makedirs(land)
+    names = [c.split()[0] for c in streams.RAW_RENTAL_SCHEMA.split(", ")]
+    names[0], names[1] = names[1], names[0]
+    with open(os.path.join(land, "a.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(names) + "\nu1,t1,v1,1,1,,,5,2024-01-01 00:00:00\n")  # made up
+    with pytest.raises(StreamingQueryException):
+        streams.ingest_rentals(spark, streams.landing_stream(spark, land, fmt="csv"),
+                               os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert not [n for n in os.listdir(os.path.join(scratch, "out")) if n.endswith(".parquet")]
 
 
 def test_missing_required_column_is_named(spark, scratch):
