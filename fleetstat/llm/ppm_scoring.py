@@ -3,6 +3,10 @@
 The model holds how often each byte followed each context of up to ``ORDER`` bytes in the
 training texts. A byte that a context never saw is predicted by the next shorter context, after
 paying for the escape and leaving out the bytes the longer context has ruled out.
+
+The probability of a byte depends on its context alone. So Spark deals out the counts by the end
+of the context, computes the probability of each byte in each context that the texts use, and
+joins them to the texts. The model grows with the corpus and no task or driver holds it whole.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ ORDER = 5
 END = b"\n"
 #: Bytes of text handled at once; bounds a task's memory.
 BATCH_BYTES = 4_000_000
+#: Contexts shorter than this many bytes are known to all tasks: with their next byte, 2**24 at most.
+SHARED = 3
+#: Bytes-in-context handled at once.
+BATCH_CODES = 500_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -71,21 +79,24 @@ def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list
 
 
 class PpmModel:
-    """Byte counts in context, for every context length up to ``ORDER``."""
+    """Byte counts in context, for context lengths from 0."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, lengths: int = ORDER + 1, shorter: PpmModel | None = None):
+        """``codes`` are bytes with their contexts, as ``contexts`` gives them, each once.
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        """``codes`` are bytes with their contexts, as ``contexts`` gives them, each once."""
-        self.symbols, self.contexts = [], []
-        tables = []
-        for order in range(ORDER + 1):
+        What ``shorter`` knows of short contexts is taken over from it; then ``codes`` need to be
+        complete only for the longer contexts that are asked for.
+        """
+        self.symbols = list(shorter.symbols) if shorter else []
+        self.contexts = list(shorter.contexts) if shorter else []
+        for order in range(len(self.symbols), lengths):
             found, of = np.unique(codes & mask(order + 1), return_inverse=True)
-            tables.append((found, np.bincount(of, counts, len(found))))
-        for order, (found, n) in enumerate(tables):
+            n = np.bincount(of, counts, len(found))
             keys, of = np.unique(found >> np.uint64(8), return_inverse=True)
             ruled_out = np.zeros(len(keys))
             if order:
-                shorter, below = tables[order - 1]
-                ruled_out = np.bincount(of, below[np.searchsorted(shorter, found & mask(order))], len(keys))
+                known, below = self.symbols[-1]
+                ruled_out = np.bincount(of, below[np.searchsorted(known, found & mask(order))], len(keys))
             self.symbols.append((found, n))
             self.contexts.append((keys, np.bincount(of, n, len(keys)), np.bincount(of, minlength=len(keys)).astype(float), ruled_out))
 
@@ -101,7 +112,7 @@ class PpmModel:
         """Log probability of each byte in its context."""
         total, open_ = np.zeros(len(codes)), np.ones(len(codes), bool)
         gone, gone_kinds = np.zeros(len(codes)), np.zeros(len(codes))
-        for order in range(ORDER, -1, -1):
+        for order in reversed(range(len(self.contexts))):
             keys, sums, kinds, ruled_out = self.contexts[order]
             at, known = self.find(keys, (codes & mask(order + 1)) >> np.uint64(8))
             known &= open_
@@ -120,12 +131,8 @@ class PpmModel:
         return total
 
 
-def train(texts: DataFrame, max_contexts: int = 4_000_000) -> PpmModel:
-    """A model from all rows of ``texts(id, text)``.
-
-    Every byte is counted. ``max_contexts`` bounds the model that is sent to the executors: the
-    most frequent bytes-in-context are kept, the rest is predicted by shorter contexts.
-    """
+def count_codes(texts: DataFrame) -> DataFrame:
+    """``(code, n)``: how often each byte follows each context in ``texts(id, text)``, in partial counts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -139,10 +146,45 @@ def train(texts: DataFrame, max_contexts: int = 4_000_000) -> PpmModel:
                 codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], ["code", "n"])
 
-    sums = checkpointed(texts.mapInArrow(counted, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    kept = most_frequent(sums, max_contexts).toArrow()
-    codes = kept["code"].to_numpy().view(np.uint64)
-    return PpmModel(codes, kept["n"].to_numpy().astype(float))
+    return texts.mapInArrow(counted, "code long, n long")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """Batches sorted by ``column`` in parts of about ``size`` rows; rows with equal values stay together."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= size:
+            part = pa.Table.from_batches(waiting)
+            values = part[column].to_numpy()
+            end = int(np.searchsorted(values, values[-1]))
+            if end:
+                yield part.slice(0, end)
+            waiting, rows = part.slice(end).to_batches(), 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def log_probabilities(counts: DataFrame) -> DataFrame:
+    """``(code, log, uses)`` for the rows of ``counts(code, n, uses)`` with uses.
+
+    ``n`` is how often the training texts have the code; ``log`` its log10 probability. A task
+    handles all codes whose contexts end in the same bytes.
+    """
+    ending = int(mask(SHARED))
+    short = counts.where("n > 0").groupBy(F.col("code").bitwiseAND(F.lit(ending)).alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    shared = PpmModel(short["code"].to_numpy().view(np.uint64), short["n"].to_numpy().astype(float), SHARED)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches, "ending", BATCH_CODES):
+            code, n, uses = (part[name].to_numpy() for name in ("code", "n", "uses"))
+            codes, learned, used = code.view(np.uint64), n > 0, uses > 0
+            model = PpmModel(codes[learned], n[learned].astype(float), shorter=shared)
+            yield pa.record_batch([pa.array(x) for x in (code[used], model.log10(codes[used]), uses[used])], ["code", "log", "uses"])
+
+    dealt = counts.withColumn("ending", F.shiftright("code", 8).bitwiseAND(F.lit(ending)))
+    return dealt.repartition("ending").sortWithinPartitions("ending").mapInArrow(scored, "code long, log double, uses long")
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -162,56 +204,83 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", common_words: int = 200_000) -> DataFrame:
+def score(
+    docs: DataFrame,
+    training: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    common_words: int = 200_000,
+    common_codes: int = 2_000_000,
+) -> DataFrame:
     """Scores all rows of ``docs`` by models learned from all rows of ``training``.
 
     Returns ``(id, n_tokens, n_known, train_tokens, base_score, score)``. ``score`` is the log10
     probability of the text under prediction by partial matching; ``base_score`` that of its
     words, each by its own smoothed frequency. Both read a text as words with A-Z in lower case,
-    and its end. ``common_words`` bounds the table of frequent words that is sent to the
-    executors; the counts of all others are joined.
+    and its end. ``common_words`` and ``common_codes`` (bytes in context) bound the tables of
+    frequent ones that are sent to the executors; all others are joined, so the scores don't
+    depend on either.
 
     A null text counts as empty: it has one token, its end. Repeated rows and null ids are kept;
     other columns are ignored. Without training texts all bytes are equally likely.
     """
     rows = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    model = train(rows(training))
+    none = F.lit(0).cast("long")
+    learned, used = count_codes(rows(training)), count_codes(rows(docs))
+    both = learned.withColumn("uses", none).union(used.select("code", none.alias("n"), F.col("n").alias("uses")))
+    codes = checkpointed(both.groupBy("code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+    logs = checkpointed(log_probabilities(codes))
+    frequent = most_frequent(logs, common_codes, by="uses").orderBy("code").toArrow()
+    # The last entry is no code; it keeps the table from being empty.
+    table = np.append(frequent["code"].to_numpy().view(np.uint64), mask(8))
+    table_logs = np.append(frequent["log"].to_numpy(), 0.0)
+
     counts = checkpointed(count_words(rows(training)))
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = most_frequent(counts, common_words).toArrow()
     known = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = {word: math.log10(n + 0.5) for word, n in known.items()}
+        word_logs = {word: math.log10(n + 0.5) for word, n in known.items()}
         for ids, texts in batched(batches):
             codes, starts = contexts(texts)
             of, distinct = pd.factorize(codes)
-            scores = np.add.reduceat(model.log10(distinct)[of], starts)
+            at, there = PpmModel.find(table, distinct)
+            scores = np.add.reduceat(np.where(there, table_logs[at], 0.0)[of], starts)
+            others = np.flatnonzero(~there[of])
+            bounds = np.searchsorted(others, np.append(starts, len(codes))).astype(np.int32)
+            rare_codes = pa.ListArray.from_arrays(pa.array(bounds), pa.array(codes[others].view(np.int64)))
             out = []
             for words in texts:
-                found = [logs.get(w) for w in (*words, END)]
+                found = [word_logs.get(w) for w in (*words, END)]
                 rare = [w for w, x in zip((*words, END), found) if x is None]
                 out.append((len(found), len(found) - len(rare), math.fsum(x for x in found if x is not None), rare))
             kinds_ = pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary())
             columns = [pa.array(c, k) for c, k in zip(zip(*out), kinds_)]
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(scores), *columns], names)
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(scores), rare_codes, *columns], names)
 
-    names = ["id", "score", "n_tokens", "n_common", "common_log", "rare"]
-    found = checkpointed(
-        rows(docs).mapInArrow(scored, "id long, score double, n_tokens long, n_common long, common_log double, rare array<binary>")
-    ).withColumn("row", F.monotonically_increasing_id())
+    names = ["id", "common_score", "rare_codes", "n_tokens", "n_common", "common_log", "rare"]
+    schema = "id long, common_score double, rare_codes array<long>, n_tokens long, n_common long, common_log double, rare array<binary>"
+    found = checkpointed(rows(docs).mapInArrow(scored, schema)).withColumn("row", F.monotonically_increasing_id())
     rare = (
         found.select("row", F.explode("rare").alias("of"))
         .join(counts, F.col("of") == F.col("word"), "left")
         .groupBy(F.col("row").alias("at"))
         .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"))
     )
+    rare_codes = (
+        found.select("row", F.explode("rare_codes").alias("of"))
+        .join(logs, F.col("of") == F.col("code"))
+        .groupBy(F.col("row").alias("in"))
+        .agg(F.sum("log").alias("rare_score"))
+    )
     base = F.col("common_log") + F.coalesce("rare_log", F.lit(0.0)) - F.col("n_tokens") * math.log10(tokens + 0.5 * (kinds + 1))
-    return found.join(rare, F.col("row") == F.col("at"), "left").select(
+    joined = found.join(rare, F.col("row") == F.col("at"), "left").join(rare_codes, F.col("row") == F.col("in"), "left")
+    return joined.select(
         "id",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

@@ -189,6 +189,17 @@ def test_language_model_scores(spark):
     assert np.isclose(got[1]["base_score"], want)
 
 
+def test_language_model_scores_equal_one_whole_model(spark):
+    training, scored = [prose(i, 80) for i in range(20)], [(1, prose(3, 80)), (2, prose(90, 50)[::-1]), (3, None), (4, ""), (4, "\u00df" * 300), (5, prose(91, 2000))]
+    found, counts = np.unique(ppm_scoring.contexts([ppm_scoring.words_of(t) for t in training])[0], return_counts=True)
+    model = ppm_scoring.PpmModel(found, counts.astype(float))
+    want = sorted((i, float(model.log10(ppm_scoring.contexts([ppm_scoring.words_of(t or "")])[0]).sum())) for i, t in scored)
+    for common in (0, 100, 10**6):
+        rows = ppm_scoring.score(docs(spark, scored), docs(spark, enumerate(training)), common_codes=common).collect()
+        got = sorted((r["id"], r["score"]) for r in rows)
+        assert [i for i, _ in got] == [i for i, _ in want] and np.allclose([x for _, x in got], [x for _, x in want])
+
+
 def test_empty_tables(spark):
     none = docs(spark, [])
     assert exact_dedup.drop_exact_duplicates(none).count() == 0
