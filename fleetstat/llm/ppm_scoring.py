@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstat.llm.counting import FLUSH_KEYS, most_frequent
@@ -63,11 +63,11 @@ def contexts(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return codes[scored], starts - ORDER * np.arange(len(parts))
 
 
-def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[bytes]]]]:
-    """Ids and words of consecutive rows, of bounded size."""
+def batched(batches: Iterator[pa.RecordBatch], column: str = "id") -> Iterator[tuple[list, list[list[bytes]]]]:
+    """A column's values and the texts' words of consecutive rows, of bounded size."""
     ids, texts, size = [], [], 0
     for batch in batches:
-        for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
+        for key, text in zip(batch[column].to_pylist(), batch["text"].to_pylist()):
             ids.append(key)
             texts.append(words_of(text))
             size += len(text) + 1
@@ -132,21 +132,29 @@ class PpmModel:
 
 
 def count_codes(texts: DataFrame) -> DataFrame:
-    """``(code, n)``: how often each byte follows each context in ``texts(id, text)``, in partial counts."""
+    """``(code, n, uses)``: how often each byte follows each context in ``texts(learned, text)``.
+
+    ``n`` counts the texts with ``learned`` only, ``uses`` all of them.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for _, words in batched(batches):
-            of, new = pd.factorize(contexts(words)[0])
-            both = np.concatenate([counts, np.bincount(of, minlength=len(new))])
+        start = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+        codes, n, uses = start
+        as_rows = lambda codes, *counts: pa.record_batch([pa.array(x.astype(np.int64)) for x in (codes, *counts)], ["code", "n", "uses"])
+        for learned, words in batched(batches, "learned"):
+            found, starts = contexts(words)
+            of, new = pd.factorize(found)
+            weights = np.repeat(np.array(learned, float), np.diff(np.append(starts, len(found))))
+            n = np.concatenate([n, np.bincount(of, weights, len(new))])
+            uses = np.concatenate([uses, np.bincount(of, minlength=len(new))])
             of, codes = pd.factorize(np.concatenate([codes, new]))
-            counts = np.bincount(of, both, len(codes))
+            n, uses = np.bincount(of, n, len(codes)), np.bincount(of, uses, len(codes))
             if len(codes) > FLUSH_KEYS:
-                yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], ["code", "n"])
-                codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        yield pa.record_batch([pa.array(codes.view(np.int64)), pa.array(counts.astype(np.int64))], ["code", "n"])
+                yield as_rows(codes, n, uses)
+                codes, n, uses = start
+        yield as_rows(codes, n, uses)
 
-    return texts.mapInArrow(counted, "code long, n long")
+    return texts.mapInArrow(counted, "code long, n long, uses long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
@@ -206,13 +214,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def score(
     docs: DataFrame,
-    training: DataFrame,
+    learned: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
     common_words: int = 200_000,
     common_codes: int = 2_000_000,
 ) -> DataFrame:
-    """Scores all rows of ``docs`` by models learned from all rows of ``training``.
+    """Scores all rows of ``docs`` by models learned from all rows for which ``learned`` holds.
 
     Returns ``(id, n_tokens, n_known, train_tokens, base_score, score)``. ``score`` is the log10
     probability of the text under prediction by partial matching; ``base_score`` that of its
@@ -222,20 +230,18 @@ def score(
     depend on either.
 
     A null text counts as empty: it has one token, its end. Repeated rows and null ids are kept;
-    other columns are ignored. Without training texts all bytes are equally likely.
+    other columns are ignored. Without texts to learn from all bytes are equally likely.
     """
-    rows = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    none = F.lit(0).cast("long")
-    learned, used = count_codes(rows(training)), count_codes(rows(docs))
-    both = learned.withColumn("uses", none).union(used.select("code", none.alias("n"), F.col("n").alias("uses")))
-    codes = checkpointed(both.groupBy("code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text)
+    codes = checkpointed(count_codes(docs.select(F.coalesce(learned, F.lit(False)).alias("learned"), text)))
     logs = checkpointed(log_probabilities(codes))
     frequent = most_frequent(logs, common_codes, by="uses").orderBy("code").toArrow()
     # The last entry is no code; it keeps the table from being empty.
     table = np.append(frequent["code"].to_numpy().view(np.uint64), mask(8))
     table_logs = np.append(frequent["log"].to_numpy(), 0.0)
 
-    counts = checkpointed(count_words(rows(training)))
+    counts = checkpointed(count_words(docs.where(learned).select(F.lit(0).alias("id"), text)))
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = most_frequent(counts, common_words).toArrow()
     known = dict(zip(common["word"].to_pylist(), common["n"].to_pylist()))
@@ -261,7 +267,7 @@ def score(
 
     names = ["id", "common_score", "rare_codes", "n_tokens", "n_common", "common_log", "rare"]
     schema = "id long, common_score double, rare_codes array<long>, n_tokens long, n_common long, common_log double, rare array<binary>"
-    found = checkpointed(rows(docs).mapInArrow(scored, schema)).withColumn("row", F.monotonically_increasing_id())
+    found = checkpointed(rows.mapInArrow(scored, schema)).withColumn("row", F.monotonically_increasing_id())
     rare = (
         found.select("row", F.explode("rare").alias("of"))
         .join(counts, F.col("of") == F.col("word"), "left")

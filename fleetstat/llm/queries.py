@@ -95,7 +95,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log probability under models learned from four folds out of five."""
     docs = table(spark, root, "documents")
-    scored = ppm_scoring.score(docs, docs.where(~held_out("doc_id", 1))).withColumnRenamed("id", "doc_id")
+    scored = ppm_scoring.score(docs, ~held_out("doc_id", 1)).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out("doc_id", 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

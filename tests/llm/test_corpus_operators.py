@@ -177,8 +177,8 @@ def test_model_probabilities_sum_to_one():
 
 
 def test_language_model_scores(spark):
-    training = [(i, prose(i, 80)) for i in range(20)]
-    got = {r["id"]: r for r in ppm_scoring.score(docs(spark, [(1, prose(3, 80)), (2, prose(3, 80)[::-1]), (3, None)]), docs(spark, training), common_words=20).collect()}
+    training = [(100 + i, prose(i, 80)) for i in range(20)]
+    got = {r["id"]: r for r in ppm_scoring.score(docs(spark, [(1, prose(3, 80)), (2, prose(3, 80)[::-1]), (3, None), *training]), F.col("doc_id") >= 100, common_words=20).collect()}
     assert got[1]["score"] > got[2]["score"] and got[1]["n_known"] == 81 and got[3]["n_tokens"] == 1
     counts = {}
     for _, text in training:
@@ -190,13 +190,14 @@ def test_language_model_scores(spark):
 
 
 def test_language_model_scores_equal_one_whole_model(spark):
-    training, scored = [prose(i, 80) for i in range(20)], [(1, prose(3, 80)), (2, prose(90, 50)[::-1]), (3, None), (4, ""), (4, "\u00df" * 300), (5, prose(91, 2000))]
+    training, odd = [prose(i, 80) for i in range(20)], [(1, prose(3, 80)), (2, prose(90, 50)[::-1]), (3, None), (4, ""), (4, "\u00df" * 300), (5, prose(91, 2000))]
     found, counts = np.unique(ppm_scoring.contexts([ppm_scoring.words_of(t) for t in training])[0], return_counts=True)
     model = ppm_scoring.PpmModel(found, counts.astype(float))
-    want = sorted((i, float(model.log10(ppm_scoring.contexts([ppm_scoring.words_of(t or "")])[0]).sum())) for i, t in scored)
+    rows = [*odd, *enumerate(training, 100)]
+    want = sorted((i, float(model.log10(ppm_scoring.contexts([ppm_scoring.words_of(t or "")])[0]).sum())) for i, t in rows)
     for common in (0, 100, 10**6):
-        rows = ppm_scoring.score(docs(spark, scored), docs(spark, enumerate(training)), common_codes=common).collect()
-        got = sorted((r["id"], r["score"]) for r in rows)
+        scored = ppm_scoring.score(docs(spark, rows), F.col("doc_id") >= 100, common_codes=common)
+        got = sorted((r["id"], r["score"]) for r in scored.collect())
         assert [i for i, _ in got] == [i for i, _ in want] and np.allclose([x for _, x in got], [x for _, x in want])
 
 
@@ -211,4 +212,4 @@ def test_empty_tables(spark):
     assert page_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert language_id.predict(none, language_id.train(spark.createDataFrame([], "text string, lang string"))).count() == 0
     assert toxicity.score(none, toxicity.train(none, spark.createDataFrame([], "doc_id long, toxic int"))).count() == 0
-    assert ppm_scoring.score(none, none).count() == 0
+    assert ppm_scoring.score(none, F.lit(True)).count() == 0
