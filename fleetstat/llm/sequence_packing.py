@@ -131,7 +131,9 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     bin_of = F.ceil(F.col("length") * BINS / F.lit(window)).cast("int")
-    pieces = checkpointed(pieces.withColumn("__bin", bin_of)).withColumn("__part", F.spark_partition_id())
+    # Each piece's number is written with it, so a task that runs again ranks equal ids alike.
+    numbered = checkpointed(pieces.withColumns({"__bin": bin_of, "__at": F.monotonically_increasing_id()}))
+    pieces = numbered.withColumn("__part", F.shiftright("__at", 33))  # the high bits name the partition
     counts = checkpointed(pieces.groupBy("__part", "__bin").agg(F.count("*").alias("__n")))
     histogram = np.zeros(BINS + 1, np.int64)
     for b, n in counts.groupBy("__bin").agg(F.sum("__n")).collect():  # one row a bin at most
@@ -151,7 +153,7 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     starts = counts.select(
         F.col("__part").alias("p"), F.col("__bin").alias("q"), F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__from")
     )
-    within = F.row_number().over(Window.partitionBy("__part", "__bin").orderBy("id", "start")) - 1
+    within = F.row_number().over(Window.partitionBy("__part", "__bin").orderBy("__at")) - 1
     ranked = (
         pieces.withColumn("__row", within)
         .join(starts, F.expr("__part = p AND __bin = q"))
