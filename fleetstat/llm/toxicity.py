@@ -1,15 +1,16 @@
 """Toxicity classifier that is trained not to react to the mere mention of a group.
 
-A logistic regression over the words of a text and their beginnings. Labelled sentences that
+A logistic regression over how often the words of a text and their beginnings occur. Labelled sentences that
 name a group are repeated with another group's name in its place, and the training penalises
 any change of their score, so a neutral mention of a group doesn't count as toxic.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,58 +41,75 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"),
     ("musulmanes", "judíos", "cristianos"),
 )
+#: Pull of the weights towards 0; keeps features of a few long texts from deciding.
+SHRINKING = 3e-4
 #: Worker memo of words already turned into features.
 MEMO_WORDS = 500_000
 
 
-def features(words: set[str]) -> set[str]:
-    """The words and, marked by ``*``, their beginnings."""
-    return words | {f"{w[:n]}*" for w in words for n in BEGINNINGS if len(w) > n}
+#: A feature vector: places of features in the model and how often each occurs.
+Counts = tuple[list[int], list[int]]
 
 
-def swapped(text: str, terms: tuple[tuple[str, ...], ...]) -> set[str] | None:
+def features(words: Iterable[str]) -> Counter:
+    """How often the words and, marked by ``*``, their beginnings occur."""
+    found: Counter = Counter()
+    for word, times in Counter(words).items():
+        found[word] += times
+        for length in BEGINNINGS:
+            if len(word) > length:
+                found[f"{word[:length]}*"] += times
+    return found
+
+
+def swapped(text: str, terms: tuple[tuple[str, ...], ...]) -> list[str] | None:
     """The words of a text with each identity term replaced by the next of its line; None without any."""
     following = {term: line[(i + 1) % len(line)] for line in terms for i, term in enumerate(line)}
-    words = set(WORD.findall(text.lower()))
-    return {following.get(w, w) for w in words} if words & following.keys() else None
+    words = WORD.findall(text.lower())
+    return None if following.keys().isdisjoint(words) else [following.get(w, w) for w in words]
 
 
 class ToxicityModel:
-    """Feature weights; the score of a text is the probability that it is toxic."""
+    """Feature weights; the score of a text is the probability that it is toxic.
+
+    A feature that occurs ``n`` times counts ``1 + log(n)`` times its weight.
+    """
 
     def __init__(self, names: list[str], weights: np.ndarray, bias: float):
         self.weights, self.bias = dict(zip(names, weights.tolist())), bias
 
-    def score(self, words: set[str], memo: dict[str, tuple[str, ...]]) -> float:
-        found: set[str] = set()
-        for word in words:
+    def score(self, words: Iterable[str], memo: dict[str, tuple[str, ...]]) -> float:
+        found: dict[str, int] = {}
+        for word, times in Counter(words).items():
             known = memo.get(word)
             if known is None:
-                known = memo[word] = tuple(f for f in features({word}) if f in self.weights)
-            if known:
-                found.update(known)
+                known = memo[word] = tuple(f for f in features([word]) if f in self.weights)
+            for feature in known:
+                found[feature] = found.get(feature, 0) + times
         # Sorted, so that equal texts get equal scores in every process.
-        total = self.bias + sum(self.weights[f] for f in sorted(found))
+        total = self.bias + sum(self.weights[f] * (1 + math.log(found[f])) for f in sorted(found))
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]], size: int, penalty: float, passes: int = 200) -> tuple[np.ndarray, float]:
+def fit(rows: list[Counts], labels: np.ndarray, pairs: list[tuple[Counts, Counts]], size: int, penalty: float, passes: int = 200) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise log loss, squared weights and squared score changes of ``pairs``."""
 
-    def flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate([*sets, np.zeros(0, np.int64)]).astype(np.int64)
+    def flat(vectors: list[Counts]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at = np.fromiter((a for places, _ in vectors for a in places), np.int64)
+        times = np.fromiter((n for _, counts in vectors for n in counts), float)
+        return np.repeat(np.arange(len(vectors)), [len(places) for places, _ in vectors]), at, 1 + np.log(times)
 
-    row, column = flat(rows)
-    first, first_column = flat([a for a, _ in pairs])
-    second, second_column = flat([b for _, b in pairs])
-    totals = lambda of, at, w, n: np.bincount(of, w[at], n)
+    row, column, value = flat(rows)
+    first, first_column, first_value = flat([a for a, _ in pairs])
+    second, second_column, second_value = flat([b for _, b in pairs])
+    totals = lambda of, at, values, w, n: np.bincount(of, w[at] * values, n)
     weights, bias, squares = np.zeros(size), float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))), np.zeros(size + 1)
     for _ in range(passes):
-        error = 1 / (1 + np.exp(-np.clip(totals(row, column, weights, len(rows)) + bias, -500, 500))) - labels
-        slope = np.bincount(column, error[row], size) / len(rows) + 1e-5 * weights
+        error = 1 / (1 + np.exp(-np.clip(totals(row, column, value, weights, len(rows)) + bias, -500, 500))) - labels
+        slope = np.bincount(column, error[row] * value, size) / len(rows) + SHRINKING * weights
         if pairs:
-            change = totals(first, first_column, weights, len(pairs)) - totals(second, second_column, weights, len(pairs))
-            slope += penalty / len(pairs) * (np.bincount(first_column, change[first], size) - np.bincount(second_column, change[second], size))
+            change = totals(first, first_column, first_value, weights, len(pairs)) - totals(second, second_column, second_value, weights, len(pairs))
+            slope += penalty / len(pairs) * (np.bincount(first_column, change[first] * first_value, size) - np.bincount(second_column, change[second] * second_value, size))
         whole = np.append(slope, error.mean())
         squares += whole**2
         step = 0.3 * whole / np.sqrt(squares + 1e-12)
@@ -127,7 +145,7 @@ def train(
         found = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                found[label > 0].update(features(set(WORD.findall(text.lower()))))
+                found[label > 0].update(features(WORD.findall(text.lower())).keys())
         for label, counts in enumerate(found):
             columns = [pa.array(counts.keys(), pa.string()), pa.array([n * (1 - label) for n in counts.values()], pa.int64()), pa.array([n * label for n in counts.values()], pa.int64())]
             yield pa.record_batch(columns, ["feature", "clean", "toxic"])
@@ -144,27 +162,32 @@ def train(
         .limit(max_features)
     )
     terms = {t for line in identity_terms for t in line}
-    names = sorted({r["feature"] for r in best.collect()} | features(terms))
+    names = sorted({r["feature"] for r in best.collect()} | features(terms).keys())
     place = {name: i for i, name in enumerate(names)}
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of = lambda words: sorted(place[f] for f in features(words) if f in place)
+        def of(words: list[str]) -> Counts:
+            known = sorted((place[f], n) for f, n in features(words).items() if f in place)
+            return [at for at, _ in known], [n for _, n in known]
+
         for batch in batches:
             rows = []
             for doc, text, label in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), batch["label"].to_pylist()):
-                rows.append((doc, "row", float(label > 0), of(set(WORD.findall(text.lower()))), None))
+                rows.append((doc, "row", float(label > 0), *of(WORD.findall(text.lower())), None, None))
                 for sentence in SENTENCE.findall(text):
                     if (other := swapped(sentence, identity_terms)) is not None:
-                        rows.append((doc, "pair", 0.0, of(set(WORD.findall(sentence.lower()))), of(other)))
-            kinds = [pa.int64(), pa.string(), pa.float64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
-            yield pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["id", "kind", "label", "at", "other"])
+                        rows.append((doc, "pair", 0.0, *of(WORD.findall(sentence.lower())), *of(other)))
+            kinds = [pa.int64(), pa.string(), pa.float64(), *[pa.list_(pa.int32())] * 4]
+            yield pa.record_batch([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], fields)
 
+    fields = ["id", "kind", "label", "at", "times", "other", "other_times"]
+    schema = "id long, kind string, label double, at array<int>, times array<int>, other array<int>, other_times array<int>"
     # Bounded by max_rows; one row for each text and for each sentence that names a group.
-    coded = sample.select(F.col("id").cast("long").alias("id"), "text", "label").mapInArrow(encoded, "id long, kind string, label double, at array<int>, other array<int>").collect()
-    coded.sort(key=lambda r: (r["id"], r["kind"], r["at"]))
+    coded = sample.select(F.col("id").cast("long").alias("id"), "text", "label").mapInArrow(encoded, schema).collect()
+    coded.sort(key=lambda r: (r["id"], r["kind"], r["at"], r["times"]))
     rows = [r for r in coded if r["kind"] == "row"]
-    pairs = [(np.array(r["at"], np.int64), np.array(r["other"], np.int64)) for r in coded if r["kind"] == "pair"]
-    weights, bias = fit([np.array(r["at"], np.int64) for r in rows], np.array([r["label"] for r in rows]), pairs, len(names), penalty)
+    pairs = [((r["at"], r["times"]), (r["other"], r["other_times"])) for r in coded if r["kind"] == "pair"]
+    weights, bias = fit([(r["at"], r["times"]) for r in rows], np.array([r["label"] for r in rows]), pairs, len(names), penalty)
     return ToxicityModel(names, weights, bias)
 
 
@@ -181,6 +204,6 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
         for texts in parts:
             if len(memo) > MEMO_WORDS:
                 memo.clear()
-            yield texts.map(lambda text: model.score(set(WORD.findall(text.lower())), memo))
+            yield texts.map(lambda text: model.score(WORD.findall(text.lower()), memo))
 
     return docs.withColumn("toxicity", scored(F.coalesce(F.col(text_col), F.lit(""))))

@@ -167,6 +167,15 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert toxicity.score(docs(spark, ODD), model).count() == len(ODD)
 
 
+def test_toxicity_counts_repeated_words(spark):
+    """Invented labels: a word that clean texts hold once stands several times in toxic ones."""
+    rows = [(i, f"{'grobian ' * (4 if i % 2 else 1)}{prose(i, 5)}", i % 2) for i in range(200)]
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    model = toxicity.train(docs(spark, [r[:2] for r in rows]), labels)
+    found = toxicity.score(docs(spark, [(i, "grobian " * (4 if i % 2 else 1) + prose(i, 5)) for i in range(500, 520)]), model).collect()
+    assert all((r["toxicity"] > 0.5) == r["doc_id"] % 2 for r in found)
+
+
 def test_model_probabilities_sum_to_one():
     codes, _ = ppm_scoring.contexts([ppm_scoring.words_of(t or "") for _, t in ODD[:8]])
     found, counts = np.unique(codes, return_counts=True)
