@@ -4,8 +4,9 @@ Every string of the given length holds an anchor: its run of bytes with the smal
 strings have equal anchors at the same place, so only the surroundings of anchors that occur
 more than once can repeat. Surroundings that are equal as a whole are settled by counting. The
 others are dealt out by their anchor and the bytes all strings of a small range of starts have
-in common; there a suffix array finds which of the strings repeat. No task holds more than the
-differing surroundings of one anchor.
+in common; there a suffix array finds which of the strings repeat. Around an anchor with very many
+differing surroundings, each string is counted by its hash instead, so that no task holds more
+than a bounded number of surroundings.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from fleetstat.session import checkpointed
 
 #: Ranges of starts into which the strings around one anchor are dealt.
 RANGES = 4
+#: Differing surroundings of one anchor that are sorted in one task; with more, strings are counted.
+CROWD = 10_000
 #: Bytes of text handled at once; bounds a task's memory.
 BATCH_BYTES = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -203,6 +206,29 @@ def sorted_repeats(parts: DataFrame, length: int) -> DataFrame:
     return open_groups.mapInArrow(compared, "id long, hash long, first int, last int")
 
 
+def counted_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """``(id, hash, first, last)``: repeated strings at the places marked ``single`` of ``texts(id, hash, text, places)``.
+
+    Finds what ``sorted_repeats`` finds, from a count of every string, without gathering them.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
+
+        for docs, data, bases in byte_batches(batches):
+            for doc, base in zip(docs, bases.tolist()):
+                starts = [(at, p["single"]) for p in doc["places"] for at in range(p["first"], p["last"] + 1)]
+                strings = [xxh3_128_digest(data[base + at : base + at + length]) for at, _ in starts]
+                same = [pa.array([doc[n]] * len(starts), pa.int64()) for n in ("id", "hash")]
+                columns = [pa.array(strings, pa.binary()), *same, pa.array([at for at, _ in starts], pa.int32()), pa.array([one for _, one in starts], pa.bool_())]
+                yield pa.record_batch(columns, ["string", "id", "hash", "first", "single"])
+
+    strings = texts.mapInArrow(cut, "string binary, id long, hash long, first int, single boolean")
+    repeated = strings.groupBy(F.col("string").alias("of")).agg(F.count("*").alias("n")).where("n > 1").select("of")
+    found = strings.where("single").join(broadcast_if_small(checkpointed(repeated)), F.col("string") == F.col("of"))
+    return found.select("id", "hash", "first", F.col("first").alias("last"))
+
+
 def merged(runs: list[dict], length: int) -> list[tuple[int, int]]:
     """The byte spans that strings of ``length`` cover, from runs of their starts."""
     spans: list[tuple[int, int]] = []
@@ -214,8 +240,11 @@ def merged(runs: list[dict], length: int) -> list[tuple[int, int]]:
     return spans
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """``(id, hash, spans)`` for the texts of ``rows(id, hash, text)`` with repeated strings."""
+def repeated_spans(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
+    """``(id, hash, spans)`` for the texts of ``rows(id, hash, text)`` with repeated strings.
+
+    Strings around an anchor with more than ``crowd`` differing surroundings are counted, others sorted.
+    """
     found = located(rows, length)
     keys = found.groupBy("key").agg(F.count("*").alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
     keys = checkpointed(keys.where("n > 1").select(F.col("key").alias("of"), (F.col("a") != F.col("b")).alias("differs")))
@@ -231,14 +260,26 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         )
     )
     # Of surroundings that repeat as a whole, one sample is there for the others to meet.
-    needed = known.where("chosen").groupBy(F.col("id").alias("i"), F.col("hash").alias("h")).agg(
-        F.collect_set(F.struct("key", "first", "last", "at", "single")).alias("places")
-    )
-    texts = rows.join(broadcast_if_small(checkpointed(needed)), F.expr("id = i AND hash = h")).drop("i", "h")
-    by_sorting = sorted_repeats(sorted_parts(texts, length), length)
+    chosen = known.where("chosen")
+
+    def texts_around(places: DataFrame) -> DataFrame:
+        needed = places.groupBy(F.col("id").alias("i"), F.col("hash").alias("h")).agg(
+            F.collect_set(F.struct("key", "first", "last", "at", "single")).alias("places")
+        )
+        return rows.join(broadcast_if_small(checkpointed(needed)), F.expr("id = i AND hash = h")).drop("i", "h")
+
+    crowded = checkpointed(around.groupBy("k").agg(F.count("*").alias("kinds")).where(F.col("kinds") > crowd).select("k"))
+    by_comparing = []
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded)
+        by_comparing.append(counted_repeats(texts_around(chosen.join(crowded, F.expr("key = k"), "left_semi")), length))
+        chosen = chosen.join(crowded, F.expr("key = k"), "left_anti")
+    by_comparing.append(sorted_repeats(sorted_parts(texts_around(chosen), length), length))
 
     run = ["id", "hash", "first", "last"]
-    covered = again.where("NOT differs").select(run).union(known.where("NOT single").select(run)).union(by_sorting)
+    covered = again.where("NOT differs").select(run).union(known.where("NOT single").select(run))
+    for found in by_comparing:
+        covered = covered.union(found)
     runs = covered.groupBy("id", "hash").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +291,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     return runs.mapInArrow(joined, "id long, hash long, spans array<struct<start: int, end: int>>")
 
 
-def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``removed_spans`` and ``kept_bytes``: what is left of each text.
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere else in the
@@ -258,11 +299,13 @@ def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     ``removed_spans`` holds the start and end of each removed run. A null text counts as empty.
     Repeated rows count as separate texts, so long ones are removed in full. All rows and
     columns are kept; columns already called ``removed_spans`` or ``kept_bytes`` are replaced.
+    ``crowd`` bounds the differing surroundings of one anchor that a task sorts; it doesn't change
+    the result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(0))
     rows = docs.select(number.alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    spans = broadcast_if_small(checkpointed(repeated_spans(rows, length)).withColumnsRenamed({"id": "__id", "hash": "__hash", "spans": "__spans"}))
+    spans = broadcast_if_small(checkpointed(repeated_spans(rows, length, crowd)).withColumnsRenamed({"id": "__id", "hash": "__hash", "spans": "__spans"}))
     docs = docs.drop("removed_spans", "kept_bytes")
     joined = docs.join(spans, (number == F.col("__id")) & (F.xxhash64(text) == F.col("__hash")), "left")
     none = F.array().cast("array<struct<start: int, end: int>>")

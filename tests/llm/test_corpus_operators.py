@@ -100,6 +100,26 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted((str(r["doc_id"]), bytes(r["kept_bytes"])) for r in got) == sorted(want)
 
 
+def test_no_task_gathers_a_crowded_passage(spark, monkeypatch):
+    """One passage in every text, each time with other text around it; some of that repeats too."""
+    shared, length, sizes = "The same notice stands here.", 36, []
+    rows = [(i, f"{prose(i, 6)} {shared} {prose(i // 2 if i % 5 == 0 else i, 6)}") for i in range(60)]
+    rows += [(60 + i, f"{i} tail {shared} and on it goes {i}") for i in range(8)]
+    whole = repeated_passages.sorted_repeats
+
+    def watched(parts, length):
+        sizes.append(parts.groupBy("key", "core").count().agg(F.max("count")).first()[0] or 0)
+        return whole(parts, length)
+
+    monkeypatch.setattr(repeated_passages, "sorted_repeats", watched)
+    found = [
+        {r["doc_id"]: (r["removed_spans"], bytes(r["kept_bytes"])) for r in repeated_passages.remove_repeated(docs(spark, rows), length, crowd=crowd).collect()}
+        for crowd in (1000, 10, 0)
+    ]
+    assert found[0] == found[1] == found[2] and any(spans for spans, _ in found[0].values())
+    assert sizes[0] > 10 >= sizes[1] and sizes[2] == 0
+
+
 def test_encoding_equals_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
