@@ -31,6 +31,7 @@ BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockqu
 #: Elements without article text, wherever they stand.
 ASIDE = set("nav footer aside form dialog".split())
 #: Words of a class, id or role that mark menus, notices, adverts, reader comments and the like.
+#: They count for elements inside the article slot, not for the slot and what is around it.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent cookie "
     "cookies disqus footer menu nav navbar navigation newsletter notice popup promo related search share sharing "
@@ -39,20 +40,21 @@ ASIDE_NAMES = set(
 #: Pages of a host from which text that stands on all of them counts as template.
 LEAST_PAGES = 5
 
-#: Place of an element, whether it is outside the article by its name, and its text.
-Block = tuple[str, bool, str]
+#: Place of an element, whether its kind is outside the article, the depth of the innermost element
+#: around it with one of ``ASIDE_NAMES`` (0 for none), and its text.
+Block = tuple[str, bool, int, str]
 
 
 def blocks_of(page: str) -> tuple[list[Block], Counter]:
     """The text blocks of a page in order, and how often each place occurs."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]
     places: Counter = Counter()
     blocks: list[Block] = []
     words: list[str] = []
 
     def close() -> None:
         if text := " ".join("".join(words).split()):
-            blocks.append((stack[-1][1], stack[-1][2], text))
+            blocks.append((*stack[-1][1:], text))
         words.clear()
 
     for token in TOKEN.finditer(page):
@@ -76,13 +78,29 @@ def blocks_of(page: str) -> tuple[list[Block], Counter]:
             marks = set(re.split(r"[^a-z]+", " ".join(named.values())))
             place = f"{stack[-1][1]}/{name}" + "".join(f".{w}" for w in sorted(marks - {""}))
             in_article = "/article" in stack[-1][1] or "/main" in stack[-1][1]
-            outside = stack[-1][2] or name in ASIDE or name == "header" and not in_article or bool(marks & ASIDE_NAMES)
-            stack.append((name, place, outside))
+            outside = stack[-1][2] or name in ASIDE or name == "header" and not in_article
+            marked = place.count("/") if marks & ASIDE_NAMES and name != "body" else stack[-1][3]
+            stack.append((name, place, outside, marked))
             places[place] += 1
     close()
     return blocks, places
 
 
+def article_chars(blocks: list[Block]) -> Counter:
+    """Article text inside each place; what a name inside the place marks is left out."""
+    chars: Counter = Counter()
+    for place, outside, marked, text in blocks:
+        while not outside and place and place.count("/") >= marked:
+            chars[place] += len(text)
+            place = place.rpartition("/")[0]
+    return chars
+
+
+def has_aside_name(place: str) -> bool:
+    """Whether an element on the way to a place, or the place, has one of ``ASIDE_NAMES``; the body's don't count."""
+    return any(not ASIDE_NAMES.isdisjoint(e.split(".")[1:]) for e in place.split("/") if e.split(".")[0] != "body")
+
+
 def text_token(place: str, text: str) -> int:
     """A text at a place, or a place alone, as a signed 64-bit number."""
     number = xxh64_intdigest(f"{place}\t{text}".encode("utf-8", "surrogatepass"))
@@ -100,12 +118,8 @@ def occurrences(pages: DataFrame) -> DataFrame:
             out = []
             for host, row, page in zip(batch["host"].to_pylist(), batch["row"].to_pylist(), batch["html"].to_pylist()):
                 blocks, places = blocks_of(page)
-                chars: Counter = Counter()
-                for place, outside, text in blocks:
-                    while place and not outside:
-                        chars[place] += len(text)
-                        place = place.rpartition("/")[0]
-                texts = Counter(text_token(place, text) for place, outside, text in blocks if not outside)
+                chars = article_chars(blocks)
+                texts = Counter(text_token(place, text) for place, outside, _, text in blocks if not outside)
                 out += [(host, text_token(p, ""), p, row, n, chars[p]) for p, n in places.items()]
                 out += [(host, t, None, row, n, 0) for t, n in texts.items()]
             kinds = pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()
@@ -144,24 +158,41 @@ def article_slot(places: list[tuple[str, int]]) -> str:
     """The place of the template that holds the articles ('' for the whole page).
 
     An ``article`` or ``main`` element if the template has one with text, else the innermost
-    place that holds most of the text.
+    place that holds most of the text. A place with an aside's name is taken only if it holds
+    more text than the best other ``article``, or ten times that of all other places.
     """
     held = [(p, n) for p, n in places if n]
-    for name in ("/article", "/main"):
-        if named := [p for p, _ in held if p.rpartition("/")[2].split(".")[0] == name[1:]]:
-            return min(named, key=lambda p: (p.count("/"), p))
-    most = max((n for _, n in held), default=0)
-    return max((p for p, n in held if n >= 0.7 * most), key=lambda p: (p.count("/"), p), default="")
+    plain, named = [], []
+    for p, n in held:
+        (named if has_aside_name(p) else plain).append((p, n))
+    for kind in ("article", "main"):
+        of_kind = lambda found: [(p, n) for p, n in found if p.rpartition("/")[2].split(".")[0] == kind]
+        best = min(of_kind(plain), key=lambda x: (x[0].count("/"), x[0]), default=("", 0))
+        if (other := max(of_kind(named), key=lambda x: (x[1], -x[0].count("/"), x[0]), default=("", 0)))[1] > best[1]:
+            best = other
+        if best[1]:
+            return best[0]
+    most = max((n for _, n in plain), default=0)
+    if max((n for _, n in named), default=0) > 10 * most:
+        plain, most = held, max(n for _, n in held)
+    return max((p for p, n in plain if n >= 0.7 * most), key=lambda p: (p.count("/"), p), default="")
+
+
+def blocks_inside(blocks: list[Block], slot: str) -> list[Block]:
+    """The blocks in ``slot`` less those that an element's kind or a name inside the slot leaves out."""
+    return [b for b in blocks if not b[1] and b[2] <= slot.count("/") and (b[0] == slot or b[0].startswith(f"{slot}/"))]
 
 
 def main_text(page: str, slot: str, fixed: set[int]) -> str:
     """The blocks in ``slot``, one a line, less those that stand on every page."""
-    blocks = [(text_token(place, text), place, text) for place, outside, text in blocks_of(page)[0] if not outside]
-    inside = [b for b in blocks if b[1] == slot or b[1].startswith(f"{slot}/")]
-    own = [b for b in blocks if "/article" in b[1]]  # a page that departs from the template
-    chosen = inside or own or blocks
+    blocks = blocks_of(page)[0]
+    chosen = blocks_inside(blocks, slot)
+    if not chosen or not slot:  # a page that departs from the template
+        articles = {p: n for p, n in article_chars(blocks).items() if "/article" in p}
+        own = [b for b in blocks_inside(blocks, "") if "/article" in b[0]]
+        chosen = own or articles and blocks_inside(blocks, article_slot([*articles.items()])) or blocks_inside(blocks, "")
     # Where pages are copies of each other, all of their text stands on every page.
-    return "\n".join(b[2] for b in chosen if b[0] not in fixed) or "\n".join(b[2] for b in chosen)
+    return "\n".join(b[3] for b in chosen if text_token(b[0], b[3]) not in fixed) or "\n".join(b[3] for b in chosen)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

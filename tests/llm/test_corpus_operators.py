@@ -169,6 +169,21 @@ def test_page_text_without_the_template(spark):
     assert got == {i: f"Title {i}\nR&D is {i} fine." for i in range(6)} | {6: "", 7: "Title 7\nR&D is 7 fine.\nFollow us"}
 
 
+def test_page_text_inside_elements_with_an_asides_name(spark):
+    """Made-up pages whose body, wrapper or article has a name that also marks asides."""
+    frames = {
+        "body": "<body class='has-sidebar'><article>{}</article>{}</body>",
+        "article": "<body><article class='post social-share'>{}</article>{}</body>",
+        "wrapper": "<body><div class='with-sidebar'><article>{}</article>{}</div></body>",
+        "main": "<body><main id='search-page'>{}</main>{}</body>",
+        "plain": "<body><div class='widget'><p>{}</div>{}</body>",
+    }
+    aside = "<div class='related'>More</div>"
+    rows = [(i, f"http://{name}.example/{i}", frame.format(f"<p>{prose(i, 9)}<div class='comments'>nice</div>", aside)) for name, frame in frames.items() for i in range(3)]
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["url"]: r["text"] for r in got} == {url: prose(i, 9) for i, url, _ in rows}
+
+
 def test_languages_of_unseen_words(spark):
     rows = [(f"the {w}ing and {w}ly", "en") for w in ("walk", "talk", "deep", "slow")] * 3 + [(f"die {w}ung und {w}keit", "de") for w in ("heiz", "eitel", "les", "wend")] * 3
     model = language_id.train(spark.createDataFrame([*rows, (None, "en"), ("x", None)], "text string, lang string"))
