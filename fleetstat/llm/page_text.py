@@ -4,7 +4,8 @@ The elements of a page are its tokens, told apart by their place in the page. To
 same number of occurrences on every page of a host form an equivalence class. The class of the
 page body is the host's template: what stands exactly once on each page. Elements of the
 template nest in each other and leave slots; the slot that holds the article is read out, less
-the parts that the template fills with the same text on every page.
+the parts that the template fills with the same text on every page. Where most of the article is
+the same on every page, the pages are copies of each other and keep all of it.
 """
 
 from __future__ import annotations
@@ -37,8 +38,6 @@ ASIDE_NAMES = set(
     "cookies disqus footer menu nav navbar navigation newsletter notice popup promo related search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Pages of a host from which text that stands on all of them counts as template.
-LEAST_PAGES = 5
 
 #: Place of an element, whether its kind is outside the article, the depth of the innermost element
 #: around it with one of ``ASIDE_NAMES`` (0 for none), and its text.
@@ -130,7 +129,9 @@ def occurrences(pages: DataFrame) -> DataFrame:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, slot, fixed)``: the place that holds a host's articles, and the texts on all its pages.
+    """``(host, places, fixed, shared, n_pages)``: a host's template, and the texts on all its pages.
+
+    ``fixed`` texts stand once on each page, ``shared`` ones once or more.
 
     Tokens share an occurrence vector if the exclusive or of a hash of each page and their count
     there is the same; no vector is ever held as a whole.
@@ -147,10 +148,12 @@ def templates(pages: DataFrame) -> DataFrame:
     whole = pages.groupBy("host").agg(F.bit_xor(F.xxhash64("row", F.lit(1).cast("long"))).alias("all"), F.count("*").alias("n_pages"))
     whole = checkpointed(whole).withColumnRenamed("host", "of")
     # Whatever is in the template stands on every page, so a host's template is no longer than a page.
-    template = checkpointed(vectors).join(whole, F.expr("host = of AND vector = all AND pages = n_pages"))
+    template = checkpointed(vectors).join(whole, F.expr("host = of AND pages = n_pages AND (vector = all OR place IS NULL)"))
     return template.groupBy("host").agg(
         F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "chars"))).alias("places"),
-        F.collect_list(F.when(F.col("place").isNull() & (F.col("n_pages") >= LEAST_PAGES), F.col("token"))).alias("fixed"),
+        F.collect_list(F.when(F.col("place").isNull() & (F.col("vector") == F.col("all")), F.col("token"))).alias("fixed"),
+        F.collect_list(F.when(F.col("place").isNull(), F.col("token"))).alias("shared"),
+        F.first("n_pages").alias("n_pages"),
     )
 
 
@@ -183,16 +186,24 @@ def blocks_inside(blocks: list[Block], slot: str) -> list[Block]:
     return [b for b in blocks if not b[1] and b[2] <= slot.count("/") and (b[0] == slot or b[0].startswith(f"{slot}/"))]
 
 
-def main_text(page: str, slot: str, fixed: set[int]) -> str:
-    """The blocks in ``slot``, one a line, less those that stand on every page."""
+def main_text(page: str, slot: str, fixed: set[int], shared: set[int], usual: float) -> str:
+    """The blocks in ``slot``, one a line, less ``fixed`` ones if the host's articles differ.
+
+    They differ if the ``shared`` texts are at most half of ``usual``, the characters of the
+    host's average article.
+    """
     blocks = blocks_of(page)[0]
     chosen = blocks_inside(blocks, slot)
-    if not chosen or not slot:  # a page that departs from the template
+    departs = not chosen or not slot
+    if departs:
         articles = {p: n for p, n in article_chars(blocks).items() if "/article" in p}
         own = [b for b in blocks_inside(blocks, "") if "/article" in b[0]]
         chosen = own or articles and blocks_inside(blocks, article_slot([*articles.items()])) or blocks_inside(blocks, "")
-    # Where pages are copies of each other, all of their text stands on every page.
-    return "\n".join(b[3] for b in chosen if text_token(b[0], b[3]) not in fixed) or "\n".join(b[3] for b in chosen)
+    tokens = [text_token(b[0], b[3]) for b in chosen]
+    same = sum(len(b[3]) for b, token in zip(chosen, tokens) if token in shared)
+    if 2 * same > (sum(len(b[3]) for b in chosen) if departs else usual):
+        fixed = set()
+    return "\n".join(b[3] for b, token in zip(chosen, tokens) if token not in fixed)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -209,9 +220,10 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, places, fixed in zip(batch["html"].to_pylist(), batch["places"].to_pylist(), batch["fixed"].to_pylist()):
-                slot = article_slot([(p["place"], p["chars"]) for p in places or []])
-                texts.append(main_text(page, slot, set(fixed or [])))
+            for page, places, fixed, shared, n_pages in zip(*(batch[n].to_pylist() for n in ("html", "places", "fixed", "shared", "n_pages"))):
+                chars = {p["place"]: p["chars"] for p in places or []}
+                slot = article_slot([*chars.items()])
+                texts.append(main_text(page, slot, set(fixed or []), set(shared or []), chars.get(slot, 0) / (n_pages or 1)))
             yield pa.record_batch([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()

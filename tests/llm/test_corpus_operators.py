@@ -184,6 +184,16 @@ def test_page_text_inside_elements_with_an_asides_name(spark):
     assert {r["url"]: r["text"] for r in got} == {url: prose(i, 9) for i, url, _ in rows}
 
 
+def test_page_text_of_near_copies_does_not_depend_on_their_number(spark):
+    """Made-up hosts of 2 to 7 pages: the same article under other titles, or other articles with one notice."""
+    copy = lambda i: (f"Title {i}", prose(1, 40), prose(2, 9), prose(2, 9))
+    other = lambda i: (f"Title {i}", prose(i, 40), "Follow us")
+    rows = [(i, f"http://{kind}{n}.example/{i}", parts(i)) for kind, parts in (("copy", copy), ("other", other)) for n in (2, 4, 5, 7) for i in range(n)]
+    pages = [(i, url, "<body><article><p>" + "<p>".join(parts) + "</article></body>") for i, url, parts in rows]
+    got = page_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["url"]: r["text"] for r in got} == {url: "\n".join(p for p in parts if p != "Follow us") for _, url, parts in rows}
+
+
 def test_languages_of_unseen_words(spark):
     rows = [(f"the {w}ing and {w}ly", "en") for w in ("walk", "talk", "deep", "slow")] * 3 + [(f"die {w}ung und {w}keit", "de") for w in ("heiz", "eitel", "les", "wend")] * 3
     model = language_id.train(spark.createDataFrame([*rows, (None, "en"), ("x", None)], "text string, lang string"))
