@@ -11,6 +11,7 @@ from fleetstat.llm import (
     chunked_bpe,
     exact_dedup,
     language_id,
+    line_quality,
     page_text,
     ppm_scoring,
     sequence_packing,
@@ -84,6 +85,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being good, learned from two folds out of three."""
+    docs = table(spark, root, "documents")
+    model = line_quality.train(docs, table(spark, root, "labels").where(~held_out("doc_id", 1, 3)))
+    return line_quality.score(docs.select("doc_id", "text"), model, score_col="score").select(
+        "doc_id", held_out("doc_id", 1, 3).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's predicted language, learned from four folds out of five."""
     docs = table(spark, root, "documents")
