@@ -16,6 +16,7 @@ from fleetstat.llm import (
     ppm_scoring,
     sequence_packing,
     simhash_dedup,
+    tokenizer_alignment,
     toxicity,
     vector_dedup,
 )
@@ -51,6 +52,16 @@ def bpe_round_trip(spark: SparkSession, root: str, tokenizer: str | None = None)
     )
 
 
+def aligned_tokens(spark: SparkSession, root: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How every document's tokens under two tokenizers line up, and how usual their links are."""
+    aligned = tokenizer_alignment.alignments(
+        table(spark, root, "documents"), first or tokenizer_file("byte_bpe_50k.json"), second or tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = tokenizer_alignment.link_scores(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
     groups = simhash_dedup.near_duplicate_groups(table(spark, root, "documents"), shingle_words=4, max_bits=4)
