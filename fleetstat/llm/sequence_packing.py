@@ -1,7 +1,8 @@
 """Packing of token pieces into fixed windows by non-negative least squares.
 
-All decisions are made on the histogram of piece lengths, which has a fixed number of bins
-however many pieces there are. Combinations of up to three lengths that fill a window are
+All decisions are made on the histogram of piece lengths, which has a bounded number of entries
+however many pieces there are. Short pieces count with their own length, longer ones are
+rounded up to a multiple of a step. Combinations of up to three lengths that fill a window are
 enumerated, their repeat counts are solved against the histogram and rounded down, and what is
 left is packed greedily. Spark then numbers the pieces of each bin and looks up their places.
 """
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstat.llm.byte_encoding import byte_encoder
 from fleetstat.llm.chunked_bpe import batches_of
-from fleetstat.llm.tokenizing import piece_memo
 from fleetstat.session import checkpointed
 
-#: Bins of the length histogram; a piece counts as the upper end of its bin.
-BINS = 256
+#: Steps that longer pieces are measured in, for one window.
+STEPS = 256
+#: Steps up to which pieces count with their exact length; rounding longer ones wastes at most a twentieth.
+EXACT_STEPS = 20
 
 
 def token_pieces(
@@ -30,17 +33,17 @@ def token_pieces(
     """``(id, start, length, doc_tokens, ids)``: each document's ids and ``end_id``, cut every ``window`` ids.
 
     ``ids`` holds little-endian unsigned 32-bit integers. A null text counts as empty and gives
-    one piece with ``end_id`` alone. Null and repeated ids are kept; other columns are ignored.
+    one piece with ``end_id`` alone. ``tokenizer`` is a byte-level BPE file. Null and repeated ids are kept; other columns are ignored.
     """
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, end, step = piece_memo(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * window
+        encoder, end, step = byte_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 4 * window
         for part in parts:
             for ids, texts in batches_of(part["id"].to_pylist(), part["text"].to_pylist()):
                 rows = [
                     (doc, at // 4, len(piece := tokens[at : at + step]) // 4, len(tokens) // 4, piece)
-                    for doc, body in zip(ids, memo.encode(texts))
-                    for tokens in (body + end,)
+                    for doc, text in zip(ids, texts)
+                    for tokens in (encoder.encode_with_special(text).tobytes() + end,)
                     for at in range(0, len(tokens), step)
                 ]
                 kinds = [pa.int64()] * 4 + [pa.binary()]
@@ -51,11 +54,17 @@ def token_pieces(
     return rows.mapInArrow(cut, "id long, start long, length long, doc_tokens long, ids binary")
 
 
-def fillings(bins: int) -> list[tuple[int, ...]]:
-    """Every combination of one to three bins that fills a window exactly."""
-    two = [(a, bins - a) for a in range(1, bins // 2 + 1)]
-    three = [(a, b, bins - a - b) for a in range(1, bins // 3 + 1) for b in range(a, (bins - a) // 2 + 1)]
-    return [(bins,), *two, *three]
+def counted_length(length: int, window: int) -> int:
+    """What a piece of ``length`` tokens counts as."""
+    step = -(-window // STEPS)
+    return length if length <= EXACT_STEPS * step else min(window, -(-length // step) * step)
+
+
+def fillings(steps: int) -> list[tuple[int, ...]]:
+    """Every combination of one to three lengths that fills ``steps`` exactly."""
+    two = [(a, steps - a) for a in range(1, steps // 2 + 1)]
+    three = [(a, b, steps - a - b) for a in range(1, steps // 3 + 1) for b in range(a, (steps - a) // 2 + 1)]
+    return [(steps,), *two, *three]
 
 
 def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -89,27 +98,28 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
 
 
 def plan_windows(histogram: np.ndarray) -> list[tuple[int, Counter]]:
-    """``(repeats, bins of one window)`` that together use each bin as often as ``histogram`` says.
+    """``(repeats, lengths in one window)`` that together use each length as often as ``histogram`` says.
 
-    ``histogram[b]`` counts pieces of bin ``b``; bin ``len(histogram) - 1`` fills a window.
+    ``histogram[n]`` counts pieces of counted length ``n``; its last entry is for whole windows.
     """
-    bins = len(histogram) - 1
+    window = len(histogram) - 1
+    step = -(-window // STEPS)
     left = histogram.astype(np.int64)
     plan = []
-    ways = fillings(bins)
-    matrix = np.zeros((bins + 1, len(ways)))
+    ways = fillings(window // step)
+    matrix = np.zeros((window // step + 1, len(ways)))
     for column, way in enumerate(ways):
         np.add.at(matrix[:, column], list(way), 1)
-    repeats = non_negative_least_squares(matrix, left.astype(float))
+    repeats = non_negative_least_squares(matrix, left[::step].astype(float))
     for column in np.argsort(-repeats, kind="stable"):
-        way = Counter(ways[column])
+        way = Counter(step * n for n in ways[column])
         times = min(int(repeats[column]), *(int(left[b]) // n for b, n in way.items()))
         if times > 0:
             plan.append((times, way))
             for b, n in way.items():
                 left[b] -= times * n
     while left.any():
-        room, way = bins, Counter()
+        room, way = window, Counter()
         while room and (fits := np.flatnonzero(left[: room + 1])).size:
             b = int(fits[-1])
             way[b] = min(int(left[b]), room // b)
@@ -130,13 +140,15 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     and repeated rows each get a place of their own; an empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    bin_of = F.ceil(F.col("length") * BINS / F.lit(window)).cast("int")
+    step = -(-window // STEPS)
+    rounded = F.least(F.lit(window), F.ceil(F.col("length") / step) * step)
+    bin_of = F.when(F.col("length") <= EXACT_STEPS * step, F.col("length")).otherwise(rounded).cast("int")
     # Each piece's number is written with it, so a task that runs again ranks equal ids alike.
     numbered = checkpointed(pieces.withColumns({"__bin": bin_of, "__at": F.monotonically_increasing_id()}))
     pieces = numbered.withColumn("__part", F.shiftright("__at", 33))  # the high bits name the partition
     counts = checkpointed(pieces.groupBy("__part", "__bin").agg(F.count("*").alias("__n")))
-    histogram = np.zeros(BINS + 1, np.int64)
-    for b, n in counts.groupBy("__bin").agg(F.sum("__n")).collect():  # one row a bin at most
+    histogram = np.zeros(window + 1, np.int64)
+    for b, n in counts.groupBy("__bin").agg(F.sum("__n")).collect():  # one row for each counted length
         histogram[b] = n
 
     places, sequence, used = [], 0, Counter()
@@ -159,7 +171,7 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
         .join(starts, F.expr("__part = p AND __bin = q"))
         .withColumn("__rank", F.col("__row") + F.col("__from"))
     )
-    # The table has a few rows for each bin, whatever the number of pieces.
+    # The table has a few rows for each counted length, whatever the number of pieces.
     placed = ranked.join(F.broadcast(table), F.expr("__bin = b AND __rank >= low AND __rank < high")).withColumns(
         {
             "sequence_id": F.expr("first + (__rank - low) DIV each"),

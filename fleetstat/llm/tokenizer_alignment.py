@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstat.llm.byte_encoding import ByteEncoder
+from fleetstat.llm.byte_encoding import byte_encoder
 from fleetstat.llm.counting import most_frequent
 from fleetstat.session import new_work_dir
 
@@ -51,7 +51,7 @@ class Aligner:
     """Aligns texts, remembering the windows it has met."""
 
     def __init__(self, first: str, second: str):
-        self.coders = ByteEncoder(first), SpacedPieces(second)
+        self.coders = byte_encoder(first), SpacedPieces(second)
         self.sizes = [[len(b) for b in c.bytes] for c in self.coders]
         self.names = [list(map(str, range(len(c.bytes)))) for c in self.coders]
         self.lengths = [np.array(s) for s in self.sizes]
