@@ -38,10 +38,14 @@ STATE_COLUMNS = [
 def weighted_amount(amount: Column | str, weight: Column | str) -> Column:
     """An exact sum of money times a row count, with all its places.
 
-    The types are narrowed first: Spark rounds the product of wider decimals to six places.
+    Whole units and fractions are multiplied apart: Spark rounds the product of decimals as wide as
+    sums of money to six places.
     """
     amount, weight = (F.col(c) if isinstance(c, str) else c for c in (amount, weight))
-    return amount.cast("decimal(27,10)") * weight.cast("decimal(10,0)")
+    amount, weight = amount.cast("decimal(37,10)"), weight.cast("decimal(10,0)")
+    units = F.floor(amount).cast("decimal(27,0)")
+    fraction = (amount - units).cast("decimal(11,10)")
+    return (units * weight).cast("decimal(27,0)") + (fraction * weight).cast("decimal(20,10)")
 
 
 def partial_measures() -> list[Column]:

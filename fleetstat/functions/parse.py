@@ -19,9 +19,9 @@ LOCATION_ID_PATTERN = r"^\s*([+-]?\d+)(?:\.\d+)?\s*$"
 # calendar values (2023-02-29, hour 24, second 60).
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
-# Amounts are held as exact decimals: 17 digits before the point, 10 after it. Sums of them fit
-# the widest decimal without losing places.
-AMOUNT_TYPE = DecimalType(27, 10)
+# Amounts are held as exact decimals: 18 digits before the point, 10 after it. Sums of them fit
+# the widest decimal without losing places, for ten billion amounts of the largest size.
+AMOUNT_TYPE = DecimalType(28, 10)
 
 EPOCH_TEXT = "1970-01-01 00:00:00"
 
@@ -41,9 +41,8 @@ def amount_decimal(c: Column | str) -> Column:
 
 
 def amount_double(c: Column | str) -> Column:
-    """The amount as the nearest DOUBLE to its text (trimmed); NULL when it is not a number."""
-    text = F.trim(_col(c))
-    return F.when(text.try_cast("decimal(38,0)").isNotNull(), text.try_cast("double"))
+    """The amount as the nearest DOUBLE to its text (trimmed); NULL where ``amount_decimal`` is."""
+    return F.when(amount_decimal(c).isNotNull(), F.trim(_col(c)).try_cast("double"))
 
 
 def zone_free_timestamp(c: Column | str) -> Column:

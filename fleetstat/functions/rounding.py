@@ -33,8 +33,16 @@ def cents_to_double(cents: Column) -> Column:
 
 
 def mean_money(total: Column, count: Column) -> Column:
-    """Exact mean of decimal money values, rounded to cents, as DOUBLE."""
-    return cents_to_double(half_up_cents(total.cast("decimal(30,10)") * 100, count))
+    """Exact mean of decimal money values, rounded to cents, as DOUBLE.
+
+    Whole units are divided first and the rest after them, so neither leaves its type.
+    """
+    size, count = F.abs(total).cast("decimal(37,10)"), count.cast("decimal(18,0)")
+    units = F.call_function("div", size, F.nullif(count, F.lit(0).cast("decimal(18,0)")))
+    rest = size - (units.cast("decimal(18,0)") * count).cast("decimal(27,0)")
+    cents = half_up_cents(rest.cast("decimal(28,10)") * 100, count)
+    mean = units.cast("decimal(20,0)") + (cents.cast("decimal(5,0)") / 100).cast("decimal(5,2)")
+    return (F.signum(total).cast("int") * mean).cast("double")
 
 
 def hours_from_seconds(seconds: Column) -> Column:

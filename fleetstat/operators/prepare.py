@@ -37,7 +37,7 @@ PREPARED_COLUMNS = [
 def typed_rentals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rentals with parsed values.
 
-    Empty ids count as NULL. Adds ``pickup_location`` (INT), ``amount`` (exact DECIMAL(27,10)),
+    Empty ids count as NULL. Adds ``pickup_location`` (INT), ``amount`` (exact DECIMAL(28,10)),
     ``total_amount`` (DOUBLE), ``rental_start`` / ``rental_end``
     (TIMESTAMP_NTZ), ``start_epoch`` / ``end_epoch`` (BIGINT seconds),
     ``duration_seconds`` (BIGINT), ``rental_duration_hours`` (DOUBLE,

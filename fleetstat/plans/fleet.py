@@ -8,13 +8,17 @@ holding a large share of all rentals is spread over many tasks.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstat.functions.measures import weighted_amount
-from fleetstat.functions.parse import amount_decimal, location_id
+from fleetstat.functions.parse import amount_decimal, epoch_seconds, location_id
+from fleetstat.session import checkpointed
 
 DAY_SECONDS = 86400
+ROUNDS_PER_WRITE = 10
 
 
 def _month(ts: Column | str) -> Column:
@@ -96,6 +100,81 @@ def vehicle_utilization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     )
 
 
+def maintenance_due(rentals: DataFrame, vehicles: DataFrame, as_of: dt.datetime | None = None,
+                    idle_hours: float = 24) -> DataFrame:
+    """Hours on rent since each vehicle last stood idle for ``idle_hours``, up to ``as_of``.
+
+    ``as_of`` defaults to the latest start of a rental. Overlapping rentals count once; a vehicle that is
+    idle for that long at ``as_of``, or had no rental by then, has NULL and 0.
+
+    A rental begins a busy stretch if all earlier ones ended ``idle_hours`` before it. Each vehicle's starts are
+    walked week by week: the latest end and the hours since the last idle stretch are carried
+    over. Rentals that start in the same second are merged first, so a week never holds more than
+    its seconds, however many rentals an id has.
+    """
+    used = _completed(rentals).select("vehicle_id", "start_epoch", "end_epoch")
+    now = used.agg(F.max("start_epoch")).scalar() if as_of is None else epoch_seconds(F.lit(as_of).cast("timestamp_ntz"))
+    idle = int(idle_hours * 3600)
+    spans = used.where(F.col("start_epoch") <= now).groupBy("vehicle_id", "start_epoch").agg(
+        F.least(F.max("end_epoch"), now).alias("end_epoch")).withColumn("week", F.floor(F.col("start_epoch") / (7 * DAY_SECONDS)))
+    earlier_weeks = Window.partitionBy("vehicle_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = spans.groupBy("vehicle_id", "week").agg(F.max("end_epoch").alias("last_end"))
+    carried = weeks.select("vehicle_id", "week", F.max("last_end").over(earlier_weeks).alias("carried"))
+    earlier = Window.partitionBy("vehicle_id", "week").orderBy("start_epoch").rowsBetween(Window.unboundedPreceding, -1)
+    busy_until = F.greatest("carried", F.max("end_epoch").over(earlier))
+    walked = spans.join(carried, ["vehicle_id", "week"]).select(
+        "vehicle_id", "week", "start_epoch", "end_epoch", busy_until.alias("busy_until"))
+    begins = F.col("busy_until").isNull() | (F.col("start_epoch") - F.col("busy_until") >= idle)
+    added = F.greatest(F.col("end_epoch") - F.greatest("start_epoch", "busy_until"), F.lit(0))
+    whole_week = Window.partitionBy("vehicle_id", "week")
+    marked = walked.select("vehicle_id", "week", "start_epoch", "end_epoch", added.alias("added"),
+                           F.max(F.when(begins, F.col("start_epoch"))).over(whole_week).alias("since"))
+    counts = F.col("since").isNull() | (F.col("start_epoch") >= F.col("since"))
+    per_week = marked.groupBy("vehicle_id", "week", "since").agg(
+        F.sum(F.when(counts, F.col("added"))).alias("added"), F.max("end_epoch").alias("last_end"))
+    later_weeks = Window.partitionBy("vehicle_id").orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
+    last_stretch = per_week.withColumn("over", F.count("since").over(later_weeks) > 0)
+    busy = last_stretch.groupBy("vehicle_id").agg(
+        F.max("since").alias("since"), F.sum(F.when(~F.col("over"), F.col("added"))).alias("seconds"), F.max("last_end").alias("last_end"))
+    still = busy.where(now - F.col("last_end") < idle)
+    ids = vehicles.select("vehicle_id").union(used.select("vehicle_id")).distinct()
+    return ids.join(still, "vehicle_id", "left").select(
+        "vehicle_id", (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("since"))).alias("busy_since"),
+        (F.coalesce("seconds", F.lit(0)) / 3600.0).alias("rental_hours"),
+    )
+
+
+def fleet_drift(rentals: DataFrame, rounds: int = 50) -> DataFrame:
+    """Where vehicles stand now, and where they end up after ``rounds`` rentals each if nobody moves them.
+
+    The drop-offs of past rentals give the share of vehicles that go from one site to another. These shares
+    are applied to the expected vehicles per site, round by round. Both have one row per site or
+    pair of sites, however many rentals there are; the rounds are written out every few steps.
+    """
+    moves = _completed(rentals).select(
+        "vehicle_id", "transaction_id", "end_epoch", "pickup_location", location_id("dropoff_location").alias("dropoff")
+    ).where(F.col("pickup_location").isNotNull() & F.col("dropoff").isNotNull())
+    last = moves.groupBy("vehicle_id").agg(F.max(F.struct("end_epoch", "transaction_id", "dropoff")).alias("last"))
+    parked = last.groupBy(F.col("last.dropoff").alias("location_id")).agg(F.count(F.lit(1)).alias("vehicles_now"))
+    pairs = checkpointed(moves.groupBy("pickup_location", "dropoff").agg(F.count(F.lit(1)).alias("n")))
+    sites = pairs.select(F.explode(F.array("pickup_location", "dropoff")).alias("location_id")).distinct()
+    now = checkpointed(sites.join(parked, "location_id", "left").fillna(0, "vehicles_now"))
+    totals = pairs.groupBy("pickup_location").agg(F.sum("n").alias("total"))
+    shares = pairs.join(totals, "pickup_location").select("pickup_location", "dropoff", (F.col("n") / F.col("total")).alias("share"))
+    # A site without pickups keeps its vehicles.
+    stay = sites.join(totals, F.col("location_id") == F.col("pickup_location"), "left_anti").select(
+        "location_id", "location_id", F.lit(1.0))
+    shares = checkpointed(shares.union(stay))
+    expected = now.select("location_id", F.col("vehicles_now").cast("double").alias("expected_vehicles"))
+    for step in range(1, rounds + 1):
+        moved = shares.join(expected, F.col("pickup_location") == F.col("location_id"))
+        expected = moved.groupBy(F.col("dropoff").alias("location_id")).agg(
+            F.sum(F.col("share") * F.col("expected_vehicles")).alias("expected_vehicles"))
+        if step % ROUNDS_PER_WRITE == 0:
+            expected = checkpointed(expected)
+    return now.join(expected, "location_id", "left").fillna(0.0, "expected_vehicles")
+
+
 def unrecorded_transfers(rentals: DataFrame) -> DataFrame:
     """Rentals that start elsewhere than the vehicle's previous rental ended.
 

@@ -131,3 +131,95 @@ SELECT user_id, CAST(date_diff('day', last, max(last) OVER ()) AS INTEGER), n, s
   CAST(1 + 5 * (rank() OVER (ORDER BY n) - 1) // count(*) OVER () AS INTEGER),
   CAST(1 + 5 * (rank() OVER (ORDER BY spent NULLS FIRST) - 1) // count(*) OVER () AS INTEGER)
 FROM people"""
+
+# Overlapping rentals are merged into stretches first; those behind the last long break count.
+MAINTENANCE_DUE_SQL = _CURRENT + """
+, clipped AS (
+  SELECT vehicle_id, rental_start AS s, least(rental_end, as_of) AS e, as_of
+  FROM used, (SELECT max(rental_start) AS as_of FROM used)
+),
+cut AS (
+  SELECT *, max(e) OVER (PARTITION BY vehicle_id ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until
+  FROM clipped
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE until IS NULL OR s > until) OVER (PARTITION BY vehicle_id ORDER BY s, e) AS n FROM cut
+),
+stretches AS (SELECT vehicle_id, n, min(s) AS s, max(e) AS e, any_value(as_of) AS as_of FROM numbered GROUP BY vehicle_id, n),
+breaks AS (SELECT *, lag(e) OVER (PARTITION BY vehicle_id ORDER BY s) AS until FROM stretches),
+since AS (
+  SELECT vehicle_id, max(s) FILTER (WHERE until IS NULL OR s - until >= INTERVAL 24 HOUR) AS busy_since
+  FROM breaks GROUP BY vehicle_id HAVING any_value(as_of) - max(e) < INTERVAL 24 HOUR
+),
+hours AS (
+  SELECT vehicle_id, busy_since, sum(date_diff('second', s, e)) AS secs
+  FROM since JOIN stretches USING (vehicle_id) WHERE s >= busy_since GROUP BY ALL
+)
+SELECT vehicle_id, busy_since, coalesce(secs, 0) / 3600.0::DOUBLE AS rental_hours
+FROM (SELECT vehicle_id FROM vehicles UNION SELECT vehicle_id FROM used) LEFT JOIN hours USING (vehicle_id)"""
+
+RETURN_CURVE_SQL = _CURRENT + """
+, starts AS (SELECT user_id, rental_start AS s FROM cur WHERE user_id IS NOT NULL AND secs > 0),
+firsts AS (SELECT user_id, min(s) AS f FROM starts GROUP BY user_id),
+renters AS (
+  SELECT user_id, any_value(f) AS f, min(s) FILTER (WHERE s > f) AS again FROM starts JOIN firsts USING (user_id) GROUP BY user_id
+),
+followed AS (
+  SELECT again, CAST(floor(date_diff('second', f, coalesce(again, (SELECT max(s) FROM starts))) / 86400) AS INTEGER) AS day FROM renters
+),
+days AS (SELECT day, count(*) AS returned FROM followed WHERE again IS NOT NULL GROUP BY day),
+risk AS (SELECT d.day, returned, count(*) AS at_risk FROM days d JOIN followed f ON f.day >= d.day GROUP BY ALL)
+SELECT day, at_risk, returned, 1 - product(1 - returned / at_risk) OVER (ORDER BY day) AS share_returned FROM risk"""
+
+# Compares all accounts with each other.
+DUPLICATE_RENTERS_SQL = r"""
+WITH RECURSIVE account AS (
+  SELECT DISTINCT user_id, nullif(lower(trim(first_name)), '') AS first, nullif(lower(trim(last_name)), '') AS last,
+    nullif(lower(trim(email)), '') AS email
+  FROM users WHERE user_id IS NOT NULL
+),
+link AS (
+  SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM account a JOIN account b ON a.user_id <> b.user_id
+    AND (a.email = b.email OR (a.first = b.first AND a.last = b.last AND levenshtein(a.email, b.email) <= 2))
+),
+reached AS (SELECT a, b FROM link UNION SELECT r.a, l.b FROM reached r JOIN link l ON r.b = l.a)
+SELECT a AS user_id, min(b) AS person_id, count(*) AS accounts FROM reached GROUP BY a"""
+
+DEMAND_ANOMALIES_SQL = _CURRENT + """
+, started AS (SELECT pickup_location, CAST(rental_start AS DATE) AS date FROM cur WHERE pickup_location IS NOT NULL AND secs > 0),
+series AS (
+  SELECT pickup_location, CAST(unnest(generate_series(min(date), (SELECT max(date) FROM started), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM started GROUP BY pickup_location
+),
+daily AS (
+  SELECT s.pickup_location, s.date, count(t.date) AS n FROM series s LEFT JOIN started t USING (pickup_location, date) GROUP BY ALL
+),
+usual AS (
+  SELECT d.pickup_location, d.date, d.n, median(e.n) AS usual FROM daily d
+  JOIN daily e ON e.pickup_location = d.pickup_location AND e.date BETWEEN d.date - 28 AND d.date - 1
+  GROUP BY ALL HAVING count(*) = 28
+),
+spread AS (
+  SELECT u.*, median(abs(e.n - u.usual)) AS spread FROM usual u
+  JOIN daily e ON e.pickup_location = u.pickup_location AND e.date BETWEEN u.date - 28 AND u.date - 1 GROUP BY ALL
+)
+SELECT pickup_location, date, n AS rentals, usual, spread FROM spread WHERE abs(n - usual) > 5 * greatest(spread, 1)"""
+
+FLEET_DRIFT_SQL = _CURRENT.replace("WITH latest", "WITH RECURSIVE latest", 1) + """
+, moves AS (SELECT vehicle_id, transaction_id, rental_end, pickup_location AS p, dropoff AS d FROM used WHERE pickup_location IS NOT NULL AND dropoff IS NOT NULL),
+site AS (SELECT p AS id FROM moves UNION SELECT d FROM moves),
+parked AS (
+  SELECT d AS id, count(*) AS n FROM (
+    SELECT d, row_number() OVER (PARTITION BY vehicle_id ORDER BY rental_end DESC, transaction_id DESC NULLS LAST, d DESC) AS r FROM moves
+  ) WHERE r = 1 GROUP BY d
+),
+share AS (
+  SELECT p, d, count(*) / sum(count(*)) OVER (PARTITION BY p) AS share FROM moves GROUP BY p, d
+  UNION ALL SELECT id, id, 1 FROM site WHERE id NOT IN (SELECT p FROM moves)
+),
+expected AS (
+  SELECT 0 AS round, id, CAST(coalesce(n, 0) AS DOUBLE) AS x FROM site LEFT JOIN parked USING (id)
+  UNION ALL SELECT any_value(round) + 1, d, sum(x * share) FROM expected JOIN share ON p = id WHERE round < 50 GROUP BY d
+)
+SELECT id AS location_id, coalesce(n, 0) AS vehicles_now, coalesce(x, 0) AS expected_vehicles
+FROM site LEFT JOIN parked USING (id) LEFT JOIN (SELECT id, x FROM expected WHERE round = 50) USING (id)"""

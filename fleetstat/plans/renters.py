@@ -40,6 +40,27 @@ def repeat_renters(rentals: DataFrame, users: DataFrame) -> DataFrame:
     return months.select("*", *[(F.col(f"again_{d}d") / F.col("renters")).alias(f"share_{d}d") for d in RETURN_DAYS])
 
 
+def return_curve(rentals: DataFrame) -> DataFrame:
+    """How long renters take to rent again, fair to those who joined too recently to have returned.
+
+    One row per day since the first rental on which anyone returned. ``at_risk`` counts the renters who had
+    neither returned before that day nor been followed for less; ``share_returned`` multiplies the chances
+    to stay away over the days so far (the Kaplan-Meier estimate). Renters are reduced to
+    counts per day, so the running sums go over one row per day of the calendar.
+    """
+    known = rentals.where(F.col("user_id").isNotNull() & (F.col("duration_seconds") > 0)).select("user_id", "start_epoch")
+    in_order = Window.partitionBy("user_id").orderBy("start_epoch")
+    first_two = known.distinct().withColumn("nth", F.row_number().over(in_order)).where(F.col("nth") <= 2)
+    renters = first_two.groupBy("user_id").agg(
+        F.min("start_epoch").alias("first"), F.nullif(F.max("start_epoch"), F.min("start_epoch")).alias("second"))
+    latest = known.agg(F.max("start_epoch")).scalar()
+    day = F.floor((F.coalesce("second", latest) - F.col("first")) / DAY_SECONDS).cast("int")
+    days = renters.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("renters"), F.count("second").alias("returned"))
+    still_there = days.withColumn("at_risk", F.sum("renters").over(Window.orderBy(F.desc("day")))).where("returned > 0")
+    stayed_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("day"))
+    return still_there.select("day", "at_risk", "returned", (1 - stayed_away).alias("share_returned"))
+
+
 def renter_scores(rentals: DataFrame) -> DataFrame:
     """Each renter's recency, frequency and spend, scored from 1 to 5 against all renters.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetstat.operators import approx, quality
 from fleetstat.operators.prepare import prepare_rentals as _prepare
 from fleetstat.operators.prepare import typed_current_rentals, typed_rentals
-from fleetstat.plans import fleet, history, metrics, renters, reports
+from fleetstat.plans import accounts, demand, fleet, history, metrics, renters, reports
 from fleetstat.session import new_work_dir
 from fleetstat.sources import tables
 
@@ -253,6 +253,26 @@ def location_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return fleet.location_imbalance(_current(spark, root))
 
 
+def maintenance_due(spark: SparkSession, root: str, as_of: dt.datetime | None = None, idle_hours: float = 24) -> DataFrame:
+    return fleet.maintenance_due(_current(spark, root), tables.vehicles(spark, root), as_of, idle_hours)
+
+
+def fleet_drift(spark: SparkSession, root: str, rounds: int = 50) -> DataFrame:
+    return fleet.fleet_drift(_current(spark, root), rounds)
+
+
+def demand_anomalies(spark: SparkSession, root: str, window: int = 28, factor: float = 5.0) -> DataFrame:
+    return demand.demand_anomalies(_current(spark, root), window, factor)
+
+
+def return_curve(spark: SparkSession, root: str) -> DataFrame:
+    return renters.return_curve(_current(spark, root))
+
+
+def duplicate_renters(spark: SparkSession, root: str, max_edits: int = 2) -> DataFrame:
+    return accounts.duplicate_renters(tables.users(spark, root), max_edits)
+
+
 def unrecorded_transfers(spark: SparkSession, root: str) -> DataFrame:
     return fleet.unrecorded_transfers(_current(spark, root))
 

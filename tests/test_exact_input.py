@@ -81,3 +81,59 @@ def test_future_end_time_does_not_drop_later_rows(spark, scratch):
     got = streams.hourly_table(spark, f"{scratch}/hourly").read()
     key = lambda df: sorted(map(tuple, df.select("pickup_location", "window_start", "transaction_count", "revenue").collect()))
     assert key(got) == key(want) and len(key(want)) == 2
+
+
+def dimensions(spark):
+    vehicles = spark.createDataFrame([("V1", "suv")], "vehicle_id string, vehicle_type string")
+    users = spark.createDataFrame([("U1", "Ada", "Example", "ada@example.com")], "user_id string, first_name string, last_name string, email string")
+    locations = spark.createDataFrame(
+        [("7", "North", "Bonn", "NW", "DE", "01234")],
+        "location_id string, location_name string, city string, state string, country string, zip_code string")
+    return vehicles, users, locations
+
+
+@pytest.mark.parametrize("amounts, total, mean", [
+    (["90000000000000000", "90000000000000000"], 1.8e17, 9e16),
+    (["999999999999999999", "999999999999999999", "5"], 2000000000000000003.0, 666666666666666667.67),
+    (["123456789012345678", "5"], 123456789012345683.0, 61728394506172841.5),
+    (["-0.005", "-0.005"], -0.01, -0.01),
+])
+def test_large_amounts_count_in_every_table(spark, amounts, total, mean):
+    vehicles, users, locations = dimensions(spark)
+    typed = typed_rentals(raw(spark, amounts))
+    by_vehicle = metrics.vehicle_location_metrics(typed, vehicles, locations).first()
+    by_user = metrics.user_metrics(typed, users).first()
+    by_place = metrics.location_metrics(typed, locations).first()
+    assert [by_vehicle["total_revenue"], by_user["total_spent"], by_place["total_revenue"]] == [total] * 3
+    assert [by_vehicle["avg_transaction"], by_user["avg_transaction_value"], by_place["avg_transaction"]] == [mean] * 3
+    assert metrics.daily_metrics(typed, users).first()["daily_revenue"] == total
+    assert metrics.daily_metrics(typed, users.union(users)).first()["daily_revenue"] == 2 * total
+    assert metrics.city_vehicle_metrics(typed, vehicles, locations).first()["total_revenue"] == total
+
+
+def test_an_amount_counts_everywhere_or_nowhere(spark):
+    """Nineteen digits before the point are more than any sum takes, so such a text is no amount."""
+    from fleetstat.operators.quality import rental_value_checks
+
+    vehicles, users, locations = dimensions(spark)
+    rows = raw(spark, ["123456789012345678", "1234567890123456789", "x", None])
+    assert [r["total_amount"] for r in typed_rentals(rows).collect()] == [123456789012345678.0, None, None, None]
+    checks = {r["check_name"]: r["failing_rows"] for r in rental_value_checks(rows, vehicles, users, locations).collect()}
+    assert checks["amount_unparseable"] == 2
+
+
+def test_weights_keep_all_places(spark):
+    from fleetstat.functions.measures import weighted_amount
+
+    row = spark.sql("SELECT CAST('-12345678901234567.1234567891' AS DECIMAL(38,10)) AS a, 3 AS w").select(weighted_amount("a", "w"))
+    assert str(row.first()[0]) == "-37037036703703701.3703703673"
+
+
+def test_exported_numbers_read_back_unchanged(spark, scratch):
+    from fleetstat.sources.csv import read_csv_text, write_csv
+
+    values = [1 / 3, 1e-12, 1.5e300, 5e-324, -0.1, 123456789012.25, 10.0, 0.0, 1e17]
+    write_csv(spark.createDataFrame([(v, "x") for v in [*values, None]], "v double, t string"), f"{scratch}/out")
+    text = [r["v"] for r in read_csv_text(spark, f"{scratch}/out").collect()]
+    assert sorted(float(t) for t in text if t) == sorted(values) and text.count(None) + text.count("") == 1
+    assert {"10", "0.000000000001", "-0.1", "100000000000000000"} <= set(text)

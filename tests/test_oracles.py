@@ -64,6 +64,11 @@ CASES = {
     "repeat_renters": (q.repeat_renters, fs.REPEAT_RENTERS_SQL),
     "renter_scores": (q.renter_scores, fs.RENTER_SCORES_SQL),
     "clean_rentals_job": (q.clean_rentals_job, fs.CLEAN_RENTALS_SQL),
+    "maintenance_due": (q.maintenance_due, fs.MAINTENANCE_DUE_SQL),
+    "fleet_drift": (q.fleet_drift, fs.FLEET_DRIFT_SQL),
+    "demand_anomalies": (q.demand_anomalies, fs.DEMAND_ANOMALIES_SQL),
+    "return_curve": (q.return_curve, fs.RETURN_CURVE_SQL),
+    "duplicate_renters": (q.duplicate_renters, fs.DUPLICATE_RENTERS_SQL),
     "late_landing_report": (q.late_landing_report, fs.LATE_LANDING_REPORT_SQL),
 }
 
