@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetstat.llm.components import component_labels, spanning_links
+from fleetstat.operators.components import component_labels, spanning_links
 from fleetstat.llm.exact_dedup import one_row_each
 from fleetstat.session import checkpointed
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetstat.llm.components import component_labels, spanning_links
+from fleetstat.operators.components import component_labels, spanning_links
 from fleetstat.session import checkpointed
 
 #: Sign bits of a band, and bands. At cosine 0.98 a sign differs with probability 0.064, so a
