@@ -7,7 +7,7 @@ of all rows costs no more network than a small one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetstat.operators.dimensions import bounded_size
@@ -68,3 +68,24 @@ def approx_daily_active_users(rentals: DataFrame, log_size: int = SKETCH_LOG_SIZ
     return rentals.groupBy("rental_date").agg(
         approx_distinct("user_id", log_size).alias("approx_active_users")
     )
+
+
+def daily_renter_sketches(rentals: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """(rental_date, renters): a mergeable sketch of the renters who start a rental on each day.
+
+    A few kilobytes a day, worth storing: longer periods are merged from it without reading rentals again.
+    """
+    dated = rentals.where(F.col("rental_date").isNotNull() & F.col("user_id").isNotNull())
+    return dated.groupBy("rental_date").agg(F.hll_sketch_agg("user_id", log_size).alias("renters"))
+
+
+def rolling_active_renters(sketches: DataFrame, days: int = 28) -> DataFrame:
+    """Estimated distinct renters in the ``days`` days up to each day, from daily sketches.
+
+    Every day from the first to the last has a row. The window goes over one row per calendar day.
+    """
+    span = sketches.agg(F.min("rental_date").alias("first"), F.max("rental_date").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("rental_date"))
+    recent = Window.orderBy("rental_date").rowsBetween(1 - days, 0)
+    merged = calendar.join(sketches, "rental_date", "left").withColumn("recent", F.hll_union_agg("renters").over(recent))
+    return merged.select("rental_date", F.hll_sketch_estimate("recent").alias("active_renters"))

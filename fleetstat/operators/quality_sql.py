@@ -61,3 +61,13 @@ SELECT transaction_id, user_id, vehicle_id, pickup_location, dropoff_location, r
 UNION ALL
 SELECT transaction_id, user_id, vehicle_id, pickup_location, dropoff_location, rental_start_time,
   rental_end_time, total_amount, loaded_at FROM rental_transactions WHERE transaction_id IS NULL"""
+
+AMOUNT_CORRECTIONS_SQL = """
+WITH delivery AS (
+  SELECT transaction_id, loaded_at, TRY_CAST(trim(max(total_amount)) AS DECIMAL(18,6)) AS amount
+  FROM rental_transactions WHERE transaction_id IS NOT NULL GROUP BY ALL
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at) AS n FROM delivery)
+SELECT b.transaction_id, b.loaded_at AS corrected_at, CAST(a.amount AS DOUBLE) AS old_amount, CAST(b.amount AS DOUBLE) AS new_amount
+FROM numbered a JOIN numbered b ON a.transaction_id = b.transaction_id AND b.n = a.n + 1
+WHERE a.amount IS DISTINCT FROM b.amount"""

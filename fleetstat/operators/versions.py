@@ -12,9 +12,11 @@ order, or twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstat.functions.parse import amount_double
+
 CURRENT_COLUMNS = [
     "transaction_id", "user_id", "vehicle_id", "pickup_location", "dropoff_location",
     "rental_start_time", "rental_end_time", "total_amount", "loaded_at",
@@ -42,3 +44,15 @@ def current_versions(rentals: DataFrame) -> DataFrame:
     )
     unkeyed = rows.where(F.col("transaction_id").isNull()).select(*CURRENT_COLUMNS)
     return keyed.unionByName(unkeyed)
+
+
+def deliveries_with_previous(deliveries: DataFrame) -> DataFrame:
+    """Adds to each delivery its amount and that of the same rental's delivery before it.
+
+    ``deliveries`` holds one row per transaction_id and loaded_at, with the amount text. ``old_amount`` and ``new_amount``
+    are numbers; ``changed`` tells whether they differ (NULL equals only NULL) and is false for a first delivery.
+    """
+    in_order = Window.partitionBy("transaction_id").orderBy("loaded_at")
+    amounts = deliveries.withColumn("new_amount", amount_double("total_amount"))
+    before = amounts.select("*", F.lag("new_amount").over(in_order).alias("old_amount"), (F.row_number().over(in_order) > 1).alias("again"))
+    return before.withColumn("changed", F.col("again") & ~F.col("old_amount").eqNullSafe(F.col("new_amount")))

@@ -223,3 +223,14 @@ expected AS (
 )
 SELECT id AS location_id, coalesce(n, 0) AS vehicles_now, coalesce(x, 0) AS expected_vehicles
 FROM site LEFT JOIN parked USING (id) LEFT JOIN (SELECT id, x FROM expected WHERE round = 50) USING (id)"""
+
+AUDIT_SAMPLE_SQL = _CURRENT + """
+, summed AS (
+  SELECT pickup_location, transaction_id, total_amount, CAST(amount * 1000000 AS HUGEINT) AS a,
+    sum(CAST(amount * 1000000 AS HUGEINT)) OVER (PARTITION BY pickup_location ORDER BY transaction_id NULLS LAST, amount
+      ROWS UNBOUNDED PRECEDING) AS upto
+  FROM cur WHERE amount > 0
+),
+point AS (SELECT 5000000000 + 10000000000 * k AS mark FROM range(0, 100000) AS r(k))
+SELECT pickup_location, transaction_id, any_value(total_amount) AS total_amount, count(*) AS picks
+FROM summed JOIN point ON mark > upto - a AND mark <= upto GROUP BY pickup_location, transaction_id, upto"""

@@ -314,6 +314,29 @@ def matched_rentals(rentals: DataFrame, vehicles: DataFrame, locations: DataFram
     )
 
 
+def revenue_subtotals(rentals: DataFrame, locations: DataFrame) -> DataFrame:
+    """Revenue, rentals and distinct vehicles per site, city, state and overall, in one table.
+
+    ``level`` says what a row sums up; columns below that level are NULL. A vehicle seen at several sites of a city
+    counts once for the city. Sites with several names or cities take the first in text order, so no
+    rental counts twice. Rentals are summed per site and vehicle before they are rolled up.
+    """
+    state = rentals.groupBy("pickup_location", "vehicle_id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("sum_amount"))
+    sites = location_labels(locations).where(F.col("location_id").isNotNull()).groupBy("location_id").agg(
+        F.min(F.struct("state", "city")).alias("at"))
+    placed = state.join(broadcast_if_small(sites), F.col("pickup_location") == F.col("location_id"), "left").select(
+        F.col("at.state").alias("state"), F.col("at.city").alias("city"), "pickup_location", "vehicle_id", "n_rows", "sum_amount")
+    keys = [F.col("state"), F.col("city"), F.col("pickup_location")]
+    vehicle = F.col("vehicle_id")
+    per_vehicle = placed.groupingSets([[*keys[:n], vehicle] for n in (3, 2, 1, 0)], *keys, vehicle).agg(
+        F.grouping_id().alias("level"), F.sum("n_rows").alias("n_rows"), F.sum("sum_amount").alias("sum_amount"))
+    # The vehicle is part of every set, so its bit is never set.
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "site", 2, "city", 6, "state", 14, "all")]), F.col("level").cast("int"))
+    return per_vehicle.groupBy(level.alias("level"), *keys).agg(
+        round_money(F.sum("sum_amount")).alias("total_revenue"), F.sum("n_rows").alias("total_transactions"),
+        F.count("vehicle_id").alias("unique_vehicles"))
+
+
 def city_vehicle_metrics(rentals: DataFrame, vehicles: DataFrame,
                          locations: DataFrame) -> DataFrame:
     """Per pickup location, city and vehicle type over fully matched rentals.

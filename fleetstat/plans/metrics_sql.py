@@ -224,3 +224,15 @@ FROM typed
 WHERE rental_end IS NOT NULL
   AND loaded_at <= date_trunc('hour', rental_end) + INTERVAL 49 HOUR
 GROUP BY ALL"""
+
+REVENUE_SUBTOTALS_SQL = f"""
+WITH {TYPED_RENTALS_CTE},
+site AS (SELECT location_id, min({{'state': coalesce(state, ''), 'city': coalesce(city, '')}}) AS place FROM locs GROUP BY location_id),
+placed AS (
+  SELECT nullif(place.state, '') AS state, nullif(place.city, '') AS city, pickup_location, vehicle_id, amount
+  FROM typed LEFT JOIN site ON pickup_location = location_id
+)
+SELECT CASE grouping_id(state, city, pickup_location) WHEN 0 THEN 'site' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'all' END AS level,
+  state, city, pickup_location, {_MONEY.format(s="sum(amount)")} AS total_revenue, count(*) AS total_transactions,
+  count(DISTINCT vehicle_id) AS unique_vehicles
+FROM placed GROUP BY GROUPING SETS ((state, city, pickup_location), (state, city), (state), ())"""

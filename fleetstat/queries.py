@@ -9,6 +9,7 @@ keyword.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from fleetstat.operators import approx, quality
 from fleetstat.operators.prepare import prepare_rentals as _prepare
 from fleetstat.operators.prepare import typed_current_rentals, typed_rentals
-from fleetstat.plans import accounts, demand, fleet, history, metrics, renters, reports
-from fleetstat.session import new_work_dir
+from fleetstat.plans import accounts, audit, demand, fleet, history, metrics, renters, reports
+from fleetstat.session import checkpointed, new_work_dir
 from fleetstat.sources import tables
 
 
@@ -273,6 +274,18 @@ def duplicate_renters(spark: SparkSession, root: str, max_edits: int = 2) -> Dat
     return accounts.duplicate_renters(tables.users(spark, root), max_edits)
 
 
+def audit_sample(spark: SparkSession, root: str, interval: Decimal = Decimal(10000), first: Decimal = Decimal(5000)) -> DataFrame:
+    return audit.audit_sample(_current(spark, root), interval, first)
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.revenue_subtotals(_typed(spark, root), tables.locations(spark, root))
+
+
+def rolling_active_renters(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    return approx.rolling_active_renters(checkpointed(approx.daily_renter_sketches(_typed(spark, root))), days)
+
+
 def unrecorded_transfers(spark: SparkSession, root: str) -> DataFrame:
     return fleet.unrecorded_transfers(_current(spark, root))
 
@@ -346,7 +359,8 @@ def adhoc_sql(spark: SparkSession, root: str, text: str = DEFAULT_ADHOC_SQL,
 def clean_rentals_job(spark: SparkSession, root: str) -> DataFrame:
     from fleetstat.plans.cleaning import clean_rentals_job as clean
 
-    raw = [tables.read_table(spark, root, name) for name in ("rental_transactions", "vehicles", "users", "locations")]
+    # The files' own columns, so that a missing one is found and not read as NULLs.
+    raw = [spark.read.parquet(tables.table_path(root, name)) for name in tables.RAW_TABLES]
     return clean(*raw, new_work_dir(spark, "clean-rentals"))
 
 

@@ -1,6 +1,7 @@
 """Sketch-based queries stay within their stated error of the exact answers."""
 
 import bisect
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,3 +54,17 @@ def test_quantiles_within_rank_bounds(spark):
             hi_rank = bisect.bisect_right(amounts, est)
             assert hi_rank >= lo_rank, "estimate must be one of the amounts"
             assert hi_rank >= (qv - 0.01) * n and lo_rank <= (qv + 0.01) * n + 1
+
+
+@pytest.mark.parametrize("days", [1, 28])
+def test_rolling_active_renters_within_five_percent(spark, days):
+    root = data_root("sf0.01")
+    got = {r[0]: r[1] for r in q.rolling_active_renters(spark, root, days).collect()}
+    seen = {}
+    for r in typed_rentals(tables.rentals(spark, root)).where("rental_date IS NOT NULL").select("rental_date", "user_id").distinct().collect():
+        seen.setdefault(r[0], set()).add(r[1])
+    first, last = min(seen), max(seen)
+    assert len(got) == (last - first).days + 1
+    for day, n in got.items():
+        exact = len(set().union(*(seen.get(day - dt.timedelta(days=i), ()) for i in range(days))) - {None})
+        assert abs(n - exact) <= 0.05 * exact, day

@@ -64,6 +64,8 @@ CASES = {
     "repeat_renters": (q.repeat_renters, fs.REPEAT_RENTERS_SQL),
     "renter_scores": (q.renter_scores, fs.RENTER_SCORES_SQL),
     "clean_rentals_job": (q.clean_rentals_job, fs.CLEAN_RENTALS_SQL),
+    "audit_sample": (q.audit_sample, fs.AUDIT_SAMPLE_SQL),
+    "revenue_subtotals": (q.revenue_subtotals, ms.REVENUE_SUBTOTALS_SQL),
     "maintenance_due": (q.maintenance_due, fs.MAINTENANCE_DUE_SQL),
     "fleet_drift": (q.fleet_drift, fs.FLEET_DRIFT_SQL),
     "demand_anomalies": (q.demand_anomalies, fs.DEMAND_ANOMALIES_SQL),

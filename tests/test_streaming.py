@@ -1,18 +1,22 @@
 """Streaming jobs: final tables equal the batch tables, across a stop and restart."""
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetstat import queries as q
+from fleetstat.operators.quality import MissingColumnsError
+from fleetstat.operators.quality_sql import AMOUNT_CORRECTIONS_SQL
 from fleetstat.sources import tables
 from fleetstat.sources.changes import ChangeTable, newest_by
 from fleetstat.streaming import rentals as streams
 from tests.conftest import data_root
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, duckdb_rows
 
 SCALE = "sf0.001"
 
@@ -93,9 +97,19 @@ def _hourly(spark, root, stream, out, ckpt):
     return streams.hourly_table(spark, out)
 
 
+def _corrections(spark, root, stream, out, ckpt):
+    streams.corrections_stream(spark, stream, out, ckpt)
+    return streams.corrections_table(spark, os.path.join(out, "corrections"))
+
+
+def _corrections_sql(spark, root):
+    rows = duckdb_rows(root, AMOUNT_CORRECTIONS_SQL)[1]
+    return spark.createDataFrame(rows, "id string, at timestamp_ntz, old double, new double")
+
+
 @pytest.mark.parametrize("run, batch", [
     (_vehicle_locations, q.vehicle_location_metrics), (_users, q.user_metrics),
-    (_current, q.current_rentals), (_hourly, q.hourly_completions),
+    (_current, q.current_rentals), (_hourly, q.hourly_completions), (_corrections, _corrections_sql),
 ])
 def test_stream_across_restart_equals_batch(spark, scratch, landing, run, batch):
     root, land, staged = landing
@@ -149,3 +163,34 @@ def test_late_rows_are_dropped(spark):
     strict = {(r[0], r[1]) for r in _rows(q.hourly_completions(spark, root, lateness_hours=0))}
     loose = {(r[0], r[1]) for r in _rows(q.hourly_completions(spark, root, lateness_hours=24 * 365))}
     assert strict < loose
+
+
+def test_corrections_of_a_delivery_that_lands_in_parts(spark, scratch):
+    """Each file is a batch; the ids and amounts are made up."""
+    land, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    os.makedirs(land)
+    day = lambda n: dt.datetime(2024, 1, n)
+    batches = [
+        [("a", day(1), "5"), ("b", day(1), "10.0"), (None, day(1), "1")],
+        [("a", day(2), "6"), ("b", day(2), "10.00")],
+        [("a", day(2), "7"), ("b", day(3), None)],  # the rest of a's second delivery
+        [("a", day(3), "5"), ("b", day(3), "10"), ("b", day(4), "x"), ("b", day(5), "9")],
+    ]
+    columns = [c.split()[0] for c in streams.RAW_RENTAL_SCHEMA.split(", ")]
+    for i, rows in enumerate(batches):
+        full = [{**dict.fromkeys(columns), "transaction_id": t, "loaded_at": at, "total_amount": a} for t, at, a in rows]
+        types = pa.schema([(c, pa.timestamp("us") if c == "loaded_at" else pa.string()) for c in columns])
+        pq.write_table(pa.Table.from_pylist(full, types), os.path.join(land, f"{i}.parquet"))
+        streams.corrections_stream(spark, streams.landing_stream(spark, land), out, ckpt)
+    got = sorted(_rows(streams.corrections_table(spark, f"{out}/corrections").read()))
+    # b's third delivery first seemed to take the amount away, until its other row landed.
+    assert got == [("a", day(2), 5.0, 7.0), ("a", day(3), 7.0, 5.0), ("b", day(4), 10.0, None), ("b", day(5), None, 9.0)]
+
+
+def test_landed_file_without_a_required_column_is_refused(spark, scratch, landing):
+    root, land, staged = landing
+    _move(staged[:1], land)
+    path = os.path.join(land, os.path.basename(staged[0]))
+    pq.write_table(pq.read_table(path).drop(["total_amount"]), path)
+    with pytest.raises(MissingColumnsError, match="total_amount"):
+        streams.landing_stream(spark, land)
