@@ -47,7 +47,7 @@ class ByteEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as unsigned 32-bit numbers; special tokens written out in it are plain text."""
-        return np.array(self.encoding.encode_ordinary(text), "<u4")
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
 
     def encode_with_special(self, text: str) -> np.ndarray:
         """Like ``encode``, but special tokens written out in a text get their own ids."""

@@ -12,6 +12,7 @@ tokenizer doesn't give back byte for byte, has no tokens.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -28,12 +29,20 @@ from fleetstat.session import new_work_dir
 FREQUENT_PAIRS = 500_000
 #: Windows that one worker process remembers before it starts afresh.
 MEMO_WINDOWS = 500_000
+#: Parts of texts whose ids it remembers.
+MEMO_PARTS = 500_000
 #: Texts aligned before their results are passed on.
 SLICE = 500
 
 
-class SpacedPieces:
-    """A ``sentencepiece`` model for texts that have their leading space already."""
+class SpacedPieces(dict):
+    """A ``sentencepiece`` model for texts that have their leading space already.
+
+    No token of such a model goes on behind a space that follows another character, so merges never cross that
+    place: the ids of a text are those of its parts, which are remembered.
+    """
+
+    PART = re.compile(r" +[^ ]+(?: +\Z)?|\A +\Z")
 
     def __init__(self, path: str):
         import sentencepiece
@@ -41,10 +50,18 @@ class SpacedPieces:
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         names = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.bytes = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self.splits = not any("▁" in name.lstrip("▁") for name in names)
+
+    def __missing__(self, part: str) -> bytes:
+        self[part] = ids = array("I", self.model.encode(part[1:])).tobytes()
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, as unsigned 32-bit numbers."""
-        return np.array(self.model.encode(text[1:]), "<u4")
+        if len(self) > MEMO_PARTS:
+            self.clear()
+        parts = self.PART.findall(text) if self.splits and "▁" not in text else [text]
+        return np.frombuffer(b"".join(map(self.__getitem__, parts)), "<u4")
 
 
 class Aligner:
@@ -66,28 +83,33 @@ class Aligner:
     def window(self, key: tuple[bytes, bytes]) -> int:
         """The number of a window, aligned when it is new."""
         first, second = (memoryview(ids).cast("I").tolist() for ids in key)
-        (sizes, other_sizes), groups, links = self.sizes, [], array("q")
-        names, other_names = ([n[i] for i in ids] for n, ids in zip(self.names, (first, second)))
-        i = j = start = other_start = 0
-        end, other_end = sizes[first[0]], other_sizes[second[0]]
+        sizes, other_sizes = self.sizes
+        names, other_names = self.names
+        links, text = [], []
+        more, other_more = iter(first), iter(second)
+        token, other = next(more), next(other_more)
+        own, others = names[token], other_names[other]
+        ahead = sizes[token] - other_sizes[other]
         while True:
-            links.append(first[i] << 32 | second[j])
-            ahead = end - other_end
-            if ahead <= 0:
-                i += 1
-            if ahead >= 0:
-                j += 1
-            if ahead == 0:
-                groups.append(f"{','.join(names[start:i])}|{','.join(other_names[other_start:j])}")
-                start, other_start = i, j
-                if i == len(first):
+            links.append(token << 32 | other)
+            if ahead < 0:
+                token = next(more)
+                own += "," + names[token]
+                ahead += sizes[token]
+            elif ahead > 0:
+                other = next(other_more)
+                others += "," + other_names[other]
+                ahead -= other_sizes[other]
+            else:
+                text.append(own + "|" + others)
+                token = next(more, None)
+                if token is None:
                     break
-            if ahead <= 0:
-                end += sizes[first[i]]
-            if ahead >= 0:
-                other_end += other_sizes[second[j]]
-        self.groups.append(";".join(groups))
-        self.links.append(links.tobytes())
+                other = next(other_more)
+                own, others = names[token], other_names[other]
+                ahead = sizes[token] - other_sizes[other]
+        self.groups.append(";".join(text))
+        self.links.append(array("q", links).tobytes())
         self.places[key] = number = len(self.places)
         return number
 
@@ -100,7 +122,10 @@ class Aligner:
             return 0, 0, 0, 0, "", [], [], []
         ids = [t.tobytes() for t in tokens]
         ends = [np.cumsum(size[t]) for size, t in zip(self.lengths, tokens)]
-        common, *after = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        # Both arrays of ends rise, so each end is looked up in the other's.
+        place = np.searchsorted(ends[0], ends[1])
+        shared = np.flatnonzero(ends[0][place] == ends[1])
+        common, after = ends[1][shared], (place[shared], shared)
         spaced = [s[t] for s, t in zip(self.spaced, tokens)]
         cut = np.ones(len(common), bool)
         cut[:-1] = spaced[0][after[0][:-1] + 1] & spaced[1][after[1][:-1] + 1]
