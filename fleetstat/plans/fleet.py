@@ -51,6 +51,61 @@ def _completed(rentals: DataFrame) -> DataFrame:
     return rentals.where(F.col("vehicle_id").isNotNull() & (F.col("duration_seconds") > 0))
 
 
+def _by_month(rentals: DataFrame, *columns: str) -> DataFrame:
+    """Each rental, which must end after its start, cut at month ends: ``columns``, month, and begin and end in seconds."""
+    last_second = F.col("rental_end") - F.make_dt_interval(secs=F.lit(1))
+    months = F.explode(F.sequence(_month("rental_start"), _month(last_second), F.expr("interval 1 month")))
+    return rentals.select(*columns, "start_epoch", "end_epoch", months.alias("month")).select(
+        *columns, "month", F.greatest("start_epoch", _day_epoch(F.col("month"))).alias("begin"),
+        F.least("end_epoch", _day_epoch(F.add_months("month", 1))).alias("end"),
+    )
+
+
+def fleet_peaks(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The most rentals under way at once per vehicle type and month, and when, beside the vehicles owned.
+
+    Types are compared in lower case without surrounding white space. A vehicle listed with several types counts under
+    each; one without a known type, or not listed at all, under NULL. Starts and ends are summed per
+    second first, so a type and month never holds more rows than it has seconds.
+    """
+    name = F.nullif(F.lower(F.regexp_replace("vehicle_type", r"^\s+|\s+$", "")), F.lit(""))
+    listed = vehicles.select("vehicle_id", name.alias("vehicle_type")).groupBy("vehicle_id").agg(
+        F.collect_set("vehicle_type").alias("types"))  # a handful of types at most
+    types = listed.select("vehicle_id", F.explode_outer("types").alias("vehicle_type"))
+    owned = types.groupBy("vehicle_type").agg(F.count("vehicle_id").alias("vehicles"))
+    pieces = _by_month(rentals.where("duration_seconds > 0"), "vehicle_id").join(types, "vehicle_id", "left")
+    changes = pieces.select("vehicle_type", "month", F.explode(F.array(
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("n")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("n")),
+    )).alias("c")).groupBy("vehicle_type", "month", "c.at").agg(F.sum("c.n").alias("n"))
+    under_way = F.sum("n").over(Window.partitionBy("vehicle_type", "month").orderBy("at")).alias("under_way")
+    peaks = changes.select("vehicle_type", "month", "at", under_way).groupBy("vehicle_type", "month").agg(
+        F.max(F.struct("under_way", (-F.col("at")).alias("before"))).alias("peak"))
+    moment = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=-F.col("peak.before"))
+    # One row for each type on either side.
+    return peaks.alias("p").join(owned.alias("o"), F.expr("p.vehicle_type <=> o.vehicle_type"), "left").select(
+        "p.vehicle_type", "month", F.col("peak.under_way").alias("peak_rentals"), moment.alias("peak_at"),
+        F.coalesce("vehicles", F.lit(0)).alias("vehicles"),
+    )
+
+
+def earned_revenue(rentals: DataFrame) -> DataFrame:
+    """Revenue per month and pickup location, as booked at the start of rentals and as earned while they run.
+
+    Each amount is spread evenly over the time from start to end. A rental without such a time is earned in the
+    month it starts; one without a start belongs to the NULL month. Over all months, both sums of a
+    location are the same.
+    """
+    priced = rentals.where(F.col("amount").isNotNull())
+    booked = priced.groupBy(_month("rental_start").alias("month"), "pickup_location").agg(
+        F.sum("amount").alias("booked"), F.sum(F.when(F.coalesce(F.col("duration_seconds") > 0, F.lit(False)), 0).otherwise(F.col("amount"))).alias("at_once"))
+    share = F.col("total_amount") * (F.col("end") - F.col("begin")) / F.col("duration_seconds")
+    spread = _by_month(priced.where("duration_seconds > 0"), "pickup_location", "total_amount", "duration_seconds").groupBy(
+        "month", "pickup_location").agg(F.sum(share).alias("over_time"))
+    both = booked.unionByName(spread, allowMissingColumns=True).groupBy("month", "pickup_location")
+    total = lambda c: F.coalesce(F.sum(c).cast("double"), F.lit(0.0))
+    return both.agg(total("booked").alias("booked"), (total("at_once") + total("over_time")).alias("earned"))
+
+
 def vehicle_utilization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Share of each month's hours that each vehicle was on rent.
 
@@ -61,16 +116,10 @@ def vehicle_utilization(rentals: DataFrame, vehicles: DataFrame) -> DataFrame:
     in which any rental starts.
     """
     used = _completed(rentals)
-    last_second = F.col("rental_end") - F.make_dt_interval(secs=F.lit(1))
-    pieces = used.select(
-        "vehicle_id", "start_epoch", "end_epoch", F.col("transaction_id").isNotNull().cast("int").alias("named"),
-        F.explode(F.sequence(_month("rental_start"), _month(last_second), F.expr("interval 1 month"))).alias("month"),
-    )
-    begin = F.greatest("start_epoch", _day_epoch(F.col("month")))
-    end = F.least("end_epoch", _day_epoch(F.add_months("month", 1)))
+    pieces = _by_month(used.withColumn("named", F.col("transaction_id").isNotNull().cast("int")), "vehicle_id", "named")
     changes = pieces.select("vehicle_id", "month", F.explode(F.array(
-        F.struct(begin.alias("at"), F.lit(1).alias("all"), F.col("named")),
-        F.struct(end.alias("at"), F.lit(-1).alias("all"), (-F.col("named")).alias("named")),
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("all"), F.col("named")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("all"), (-F.col("named")).alias("named")),
     )).alias("c")).groupBy("vehicle_id", "month", "c.at").agg(
         F.sum("c.all").alias("all"), F.sum("c.named").alias("named"))
     by_time = Window.partitionBy("vehicle_id", "month").orderBy("at")

@@ -234,3 +234,34 @@ AUDIT_SAMPLE_SQL = _CURRENT + """
 point AS (SELECT 5000000000 + 10000000000 * k AS mark FROM range(0, 100000) AS r(k))
 SELECT pickup_location, transaction_id, any_value(total_amount) AS total_amount, count(*) AS picks
 FROM summed JOIN point ON mark > upto - a AND mark <= upto GROUP BY pickup_location, transaction_id, upto"""
+
+# Counts the rentals under way at every start, which is where a peak begins.
+FLEET_PEAKS_SQL = _CURRENT + """
+, named AS (SELECT vehicle_id, nullif(lower(trim(vehicle_type)), '') AS vehicle_type FROM vehicles),
+kind AS (
+  SELECT DISTINCT vehicle_id, vehicle_type FROM named n
+  WHERE vehicle_type IS NOT NULL OR NOT EXISTS (SELECT 1 FROM named m WHERE m.vehicle_id = n.vehicle_id AND m.vehicle_type IS NOT NULL)
+),
+run AS (SELECT vehicle_type, rental_start AS s, rental_end AS e FROM cur LEFT JOIN kind USING (vehicle_id) WHERE secs > 0),
+piece AS (
+  SELECT vehicle_type, m AS month, greatest(s, m) AS s, least(e, m + INTERVAL 1 MONTH) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('month', s), date_trunc('month', e - INTERVAL 1 SECOND), INTERVAL 1 MONTH)) AS m FROM run)
+),
+moment AS (SELECT DISTINCT vehicle_type, month, s AS t FROM piece),
+busy AS (
+  SELECT t.vehicle_type, t.month, t.t, count(*) AS n FROM moment t
+  JOIN piece p ON p.vehicle_type IS NOT DISTINCT FROM t.vehicle_type AND p.month = t.month AND p.s <= t.t AND p.e > t.t GROUP BY ALL
+),
+owned AS (SELECT vehicle_type, count(DISTINCT vehicle_id) AS vehicles FROM kind GROUP BY vehicle_type)
+SELECT b.vehicle_type, CAST(month AS DATE) AS month, max(n) AS peak_rentals, arg_min(t, (-n, t)) AS peak_at, coalesce(any_value(vehicles), 0) AS vehicles
+FROM busy b LEFT JOIN owned o ON b.vehicle_type IS NOT DISTINCT FROM o.vehicle_type GROUP BY b.vehicle_type, month"""
+
+EARNED_REVENUE_SQL = _CURRENT + """
+, priced AS (SELECT * FROM cur WHERE amount IS NOT NULL),
+part AS (
+  SELECT date_trunc('month', rental_start) AS month, pickup_location, amount AS booked, CASE WHEN secs > 0 THEN 0 ELSE total_amount END AS earned FROM priced
+  UNION ALL
+  SELECT m, pickup_location, 0, total_amount * date_diff('second', greatest(rental_start, m), least(rental_end, m + INTERVAL 1 MONTH)) / secs
+  FROM (SELECT *, unnest(generate_series(date_trunc('month', rental_start), rental_end - INTERVAL 1 SECOND, INTERVAL 1 MONTH)) AS m FROM priced WHERE secs > 0)
+)
+SELECT CAST(month AS DATE) AS month, pickup_location, CAST(sum(booked) AS DOUBLE) AS booked, sum(earned) AS earned FROM part GROUP BY ALL"""

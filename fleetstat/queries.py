@@ -9,6 +9,7 @@ keyword.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -286,6 +287,14 @@ def rolling_active_renters(spark: SparkSession, root: str, days: int = 28) -> Da
     return approx.rolling_active_renters(checkpointed(approx.daily_renter_sketches(_typed(spark, root))), days)
 
 
+def fleet_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.fleet_peaks(_current(spark, root), tables.vehicles(spark, root))
+
+
+def earned_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.earned_revenue(_current(spark, root))
+
+
 def unrecorded_transfers(spark: SparkSession, root: str) -> DataFrame:
     return fleet.unrecorded_transfers(_current(spark, root))
 
@@ -364,6 +373,13 @@ def clean_rentals_job(spark: SparkSession, root: str) -> DataFrame:
     return clean(*raw, new_work_dir(spark, "clean-rentals"))
 
 
+def share_rentals_job(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Without a secret a new one is drawn, so that no later copy can be linked to this one."""
+    from fleetstat.plans.sharing import share_rentals
+
+    return share_rentals(_current(spark, root), secret or secrets.token_bytes(32), new_work_dir(spark, "shared-rentals"))
+
+
 def export_report_csv(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     from fleetstat.sources.csv import read_csv_text, write_csv
 

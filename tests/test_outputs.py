@@ -1,5 +1,6 @@
 """Tables and statements that jobs leave for others: partitioned output, ad-hoc SQL, refused inputs. All rows are made up."""
 
+import hmac
 import os
 
 import pytest
@@ -57,3 +58,17 @@ def test_clean_rentals_names_a_missing_column(spark, scratch, raw):
     root = as_parquet(raw[0], f"{scratch}/tables", drop=("total_amount",))
     with pytest.raises(MissingColumnsError, match="total_amount"):
         q.clean_rentals_job(spark, root)
+
+
+def test_shared_rentals_hide_renters_but_keep_them_linked(spark, scratch, raw):
+    root = as_parquet(raw[0], f"{scratch}/tables")
+    secret = b"made up for this test only"
+    first = q.share_rentals_job(spark, root, secret)
+    assert first.columns == ["renter", "vehicle_id", "pickup_location", "dropoff_location", "rental_date", "rental_duration_hours", "total_amount"]
+    rows = first.collect()
+    want = [hmac.new(secret, u.encode(), "sha256").hexdigest() for u in ("u1", "u1", "u2", "u2", "u3", "u3", "u9")]
+    assert sorted(r["renter"] for r in rows if r["renter"]) == sorted(want) and len(rows) == 8
+    other = q.share_rentals_job(spark, root)  # draws a secret of its own
+    assert {r["renter"] for r in other.collect()} & set(want) == set()
+    with pytest.raises(ValueError, match="16 bytes"):
+        q.share_rentals_job(spark, root, b"short")
