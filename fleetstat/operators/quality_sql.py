@@ -71,3 +71,28 @@ numbered AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY l
 SELECT b.transaction_id, b.loaded_at AS corrected_at, CAST(a.amount AS DOUBLE) AS old_amount, CAST(b.amount AS DOUBLE) AS new_amount
 FROM numbered a JOIN numbered b ON a.transaction_id = b.transaction_id AND b.n = a.n + 1
 WHERE a.amount IS DISTINCT FROM b.amount"""
+
+
+def _long_form(dataset: str, key: str, columns: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{dataset}' AS dataset, {key} AS key_value, '{name}' AS column_name, {value} AS value FROM {dataset}"
+        for name, value in columns.items()
+    )
+
+
+def _trimmed(*names: str) -> dict[str, str]:
+    return {name: f"nullif(trim({name}), '')" for name in names}
+
+
+_SIGNUP = r"regexp_replace(trim(signup_date), '^(\d{2})/(\d{2})/(\d{4})$', '\3-\2-\1')"
+_LOCATION = r"coalesce(CAST(TRY_CAST(regexp_extract(location_id, '^\s*([+-]?\d+)(?:\.\d+)?\s*$', 1) AS INTEGER) AS VARCHAR), location_id)"
+
+CLEAN_DIMENSIONS_SQL = f"""
+WITH known AS (
+  {_long_form("vehicles", "vehicle_id", {"vehicle_type": "lower(nullif(trim(vehicle_type), ''))"} | _trimmed("make", "model", "year", "daily_rate"))}
+  UNION ALL {_long_form("users", "user_id", {"email": "lower(nullif(trim(email), ''))", "signup_date": f"CAST(TRY_CAST({_SIGNUP} AS DATE) AS VARCHAR)"}
+                        | _trimmed("first_name", "last_name", "city"))}
+  UNION ALL {_long_form("locations", _LOCATION, _trimmed("location_name", "city", "state", "country", "zip_code"))}
+)
+SELECT dataset, key_value, column_name, CASE WHEN count(DISTINCT value) = 1 THEN min(value) END AS value, count(DISTINCT value) > 1 AS conflicting
+FROM known GROUP BY dataset, key_value, column_name"""

@@ -373,6 +373,13 @@ def clean_rentals_job(spark: SparkSession, root: str) -> DataFrame:
     return clean(*raw, new_work_dir(spark, "clean-rentals"))
 
 
+def clean_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    from fleetstat.plans.clean_dimensions import DATASETS
+    from fleetstat.plans.clean_dimensions import clean_dimensions_job as clean
+
+    return clean({d: spark.read.parquet(tables.table_path(root, d)) for d in DATASETS}, new_work_dir(spark, "clean-dimensions"))
+
+
 def share_rentals_job(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
     """Without a secret a new one is drawn, so that no later copy can be linked to this one."""
     from fleetstat.plans.sharing import share_rentals

@@ -68,6 +68,7 @@ CASES = {
     "revenue_subtotals": (q.revenue_subtotals, ms.REVENUE_SUBTOTALS_SQL),
     "fleet_peaks": (q.fleet_peaks, fs.FLEET_PEAKS_SQL),
     "earned_revenue": (q.earned_revenue, fs.EARNED_REVENUE_SQL),
+    "clean_dimensions_job": (q.clean_dimensions_job, qs.CLEAN_DIMENSIONS_SQL),
     "maintenance_due": (q.maintenance_due, fs.MAINTENANCE_DUE_SQL),
     "fleet_drift": (q.fleet_drift, fs.FLEET_DRIFT_SQL),
     "demand_anomalies": (q.demand_anomalies, fs.DEMAND_ANOMALIES_SQL),
