@@ -95,4 +95,4 @@ def final_measures() -> dict[str, Column]:
 def sum_cents(c: Column | str) -> Column:
     """Exact sum of values already rounded to cents (re-aggregation of metrics)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast("decimal(20,2)")).cast("double")
+    return F.sum(c.cast("decimal(28,2)")).cast("double")

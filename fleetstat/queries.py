@@ -19,6 +19,7 @@ from fleetstat.operators import approx, quality
 from fleetstat.operators.prepare import prepare_rentals as _prepare
 from fleetstat.operators.prepare import typed_current_rentals, typed_rentals
 from fleetstat.plans import accounts, audit, demand, fleet, history, metrics, renters, reports
+from fleetstat.plans.jobs import stage_typed_rentals, write_metric_tables
 from fleetstat.session import checkpointed, new_work_dir
 from fleetstat.sources import tables
 
@@ -332,10 +333,8 @@ ANALYTICS_DATABASE = "car_rental_analytics"
 
 def _published_metrics(spark: SparkSession, root: str) -> str:
     """Write the three metric tables to a fresh shared folder; return it."""
-    from fleetstat.plans.jobs import write_metric_tables
-
     out = new_work_dir(spark, "processed")
-    write_metric_tables(_typed(spark, root), tables.vehicles(spark, root),
+    write_metric_tables(stage_typed_rentals(spark, tables.rentals(spark, root)), tables.vehicles(spark, root),
                         tables.users(spark, root), tables.locations(spark, root), out)
     return out
 

@@ -13,7 +13,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 # Catalog names of the three metric tables, by metric folder name.
 METRIC_TABLE_NAMES = {
@@ -38,10 +37,8 @@ def register_parquet_table(spark: SparkSession, database: str, name: str, path:
     qualified = f"{_quote(database)}.{_quote(name)}"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
-    try:
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
         spark.catalog.recoverPartitions(f"{database}.{name}")
-    except AnalysisException:
-        pass  # not a partitioned table
     spark.catalog.refreshTable(f"{database}.{name}")
     return f"{database}.{name}"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetstat.operators.prepare import typed_rentals
 from fleetstat.operators.quality import MissingColumnsError
-from fleetstat.plans import jobs, metrics
+from fleetstat.plans import jobs, metrics, reports
 from fleetstat.sources.csv import read_csv_dataset
 from fleetstat.streaming import rentals as streams
 
@@ -109,6 +109,7 @@ def test_large_amounts_count_in_every_table(spark, amounts, total, mean):
     assert metrics.daily_metrics(typed, users).first()["daily_revenue"] == total
     assert metrics.daily_metrics(typed, users.union(users)).first()["daily_revenue"] == 2 * total
     assert metrics.city_vehicle_metrics(typed, vehicles, locations).first()["total_revenue"] == total
+    assert reports.revenue_by_city(metrics.vehicle_location_metrics(typed, vehicles, locations)).first()[1] == total
 
 
 def test_an_amount_counts_everywhere_or_nowhere(spark):

@@ -11,6 +11,7 @@ from fleetstat.operators.prepare import typed_rentals
 from fleetstat.operators.quality import MissingColumnsError
 from fleetstat.plans.clean_dimensions import clean_dimensions_job
 from fleetstat.plans.jobs import read_city_vehicle_metrics, write_city_vehicle_metrics
+from fleetstat.sources.catalog import ensure_database, register_parquet_table
 from fleetstat.sources.csv import read_csv_dataset
 from tests import fixtures
 
@@ -92,3 +93,11 @@ def test_conflicting_dimension_values_are_set_aside(spark, scratch):
     with pytest.raises(MissingColumnsError, match="users.email.*locations.zip_code"):
         clean_dimensions_job({**inputs, "users": users.drop("email"), "locations": locations.drop("zip_code")}, f"{scratch}/none")
     assert not os.path.exists(f"{scratch}/none")
+
+
+def test_partitioned_output_can_be_registered(spark, scratch, raw):
+    frames, _ = raw
+    path = f"{scratch}/city"
+    write_city_vehicle_metrics(typed_rentals(frames["rental_transactions"]), frames["vehicles"], frames["locations"], path)
+    ensure_database(spark, "city_test", f"{scratch}/db")
+    assert spark.table(register_parquet_table(spark, "city_test", "by_city", path)).where("city = 'Alton'").count() == 3
