@@ -16,10 +16,18 @@ from fleetstat.llm import exact_dedup, queries, repeated_passages, sequence_pack
 from fleetstat.session import new_work_dir
 
 
+def renamed(docs: DataFrame, *taken: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns called like ``taken`` under other names, and how to name them back."""
+    names = {f"__own_{c}": c for c in taken if c in docs.columns}
+    return docs.withColumnsRenamed({c: own for own, c in names.items()}), names
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = queries.toxicity_model(docs, queries.table(spark, root, "labels"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    own, names = renamed(docs, "toxicity")
+    clean = toxicity.score(own, model).where("toxicity < 0.5").drop("toxicity")
+    return clean.withColumnsRenamed(names).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,10 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without passages of 200 bytes or more that stand more than once."""
-    cleaned = repeated_passages.remove_repeated(docs, length=200)
+    own, names = renamed(docs, "removed_spans", "kept_bytes")
+    cleaned = repeated_passages.remove_repeated(own, length=200)
     text = F.when(F.size("removed_spans") > 0, repeated_passages.whole_characters("kept_bytes")).otherwise(F.col("text"))
     changed = cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return changed.select(*docs.columns)
+    return changed.drop("removed_spans", "kept_bytes").withColumnsRenamed(names).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
