@@ -1,27 +1,31 @@
-"""Language identification: known words first, shorter and shorter character n-grams after."""
+"""Language identification: known words first, shorter and shorter character n-grams after.
+
+Each word adds its log frequency in every language. A word that no training text holds takes the mean of
+its longest n-grams that some training word holds. The most frequent words are looked up where the texts
+are read, all others by joins with the full count tables, so the size of the corpus changes no prediction.
+"""
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetstat.llm.counting import FLUSH_KEYS, most_frequent
-from fleetstat.session import checkpointed
+from fleetstat.session import new_work_dir
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 5
 #: Added to every count, so that a language without a word isn't ruled out by it.
 SMOOTHING = 0.5
 #: Predicted where a text has no letter.
 UNDETERMINED = "und"
-#: Unseen words remembered by one task.
-MEMO_WORDS = 500_000
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -71,53 +75,75 @@ def rows_of(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["lang", "term", "n"])
 
 
-def frequency_table(counts: DataFrame, langs: list[str], limit: int) -> tuple[list[str], np.ndarray]:
-    """The most frequent terms and their counts in each language; ``limit`` bounds what reaches the driver."""
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows``, written to the shared work folder and read back."""
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def log_frequencies(counts: DataFrame, langs: list[str], kind: Column) -> DataFrame:
+    """``(term, n, kind, logs)``: the log of each term's share in the counts of its kind, by language."""
     each = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"l{i}") for i, lang in enumerate(langs)]
-    terms = most_frequent(checkpointed(counts.groupBy("term").agg(F.sum("n").alias("n"), *each)), limit).toArrow()
-    table = np.stack([terms[f"l{i}"].to_numpy() for i in range(len(langs))], axis=1).astype(float)
-    return terms["term"].to_pylist(), table
+    terms = staged(counts.groupBy("term").agg(F.sum("n").alias("n"), *each).withColumn("kind", kind), "language-terms")
+    smooth = [F.col(f"l{i}") + SMOOTHING for i in range(len(langs))]
+    totals = terms.groupBy("kind").agg(F.array(*map(F.sum, smooth)).alias("totals"))
+    logs = F.array(*(F.log(s / F.col("totals")[i]) for i, s in enumerate(smooth)))
+    return terms.join(F.broadcast(totals), "kind").select("term", "n", "kind", logs.alias("logs"))
 
 
-class LanguageModel:
-    """Log frequencies of words and n-grams in each language."""
-
-    def __init__(self, langs: list[str], words: tuple[list[str], np.ndarray], pieces: tuple[list[str], np.ndarray]):
-        self.langs = langs
-        self.words = {word: i for i, word in enumerate(words[0])}
-        self.word_logs = self.log_frequencies(words[1], np.zeros(len(words[0]), np.int64))
-        self.pieces = {piece: i for i, piece in enumerate(pieces[0])}
-        self.piece_logs = self.log_frequencies(pieces[1], np.array([len(p) for p in pieces[0]], np.int64))
-
-    @staticmethod
-    def log_frequencies(counts: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """Logs of each term's share in the counts of its kind, by language."""
-        smooth = counts + SMOOTHING
-        totals = np.zeros((kinds.max(initial=0) + 1, counts.shape[1]))
-        np.add.at(totals, kinds, smooth)
-        return np.log(smooth / totals[kinds])
-
-    def of_word(self, word: str) -> np.ndarray:
-        """A word's log frequency in each language, from its longest known n-grams if it is unseen."""
-        if (known := self.words.get(word)) is not None:
-            return self.word_logs[known]
-        for length in range(LONGEST_GRAM, 0, -1):
-            if found := [self.pieces[g] for g in grams(word, length) if g in self.pieces]:
-                return self.piece_logs[found].mean(axis=0)
-        return np.zeros(len(self.langs))
+def with_term(rows: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
+    """``rows`` joined with ``terms`` by ``term``.
 
+    The terms with the highest ``n``, at most ``limit``, are broadcast, so that rows with a frequent one
+    don't meet in one task.
+    """
+    usual = F.broadcast(most_frequent(terms, limit))
+    others = rows.join(usual.select("term"), "term", "left_anti")
+    return rows.join(usual, "term").unionByName(others.join(terms, "term"))
 
-def train(docs: DataFrame, max_words: int = 200_000, max_grams: int = 200_000) -> LanguageModel:
-    """A model from all rows of ``docs(text, lang)`` that have both.
 
-    Counts cover every row. ``max_words`` and ``max_grams`` bound the model: the most frequent
-    ones are kept and rarer words are scored by their n-grams.
+@dataclass
+class LanguageModel:
+    """Log frequencies of all words and n-grams in each language, ``(term, n, kind, logs)``.
+
+    ``max_words`` and ``max_grams`` say how many are sent to every executor. They change no result.
     """
-    words = checkpointed(count_words(docs.where("text IS NOT NULL AND lang IS NOT NULL")))
+
+    langs: list[str]
+    words: DataFrame | None = None
+    pieces: DataFrame | None = None
+    max_words: int = 0
+    max_grams: int = 0
+
+
+def train(docs: DataFrame, max_words: int = 200_000, max_grams: int = 200_000) -> LanguageModel:
+    """A model from all rows of ``docs(text, lang)`` that have both."""
+    words = staged(count_words(docs.where("text IS NOT NULL AND lang IS NOT NULL")), "language-words")
     langs = sorted(row[0] for row in words.select("lang").distinct().collect())
     if not langs:
-        return LanguageModel([], ([], np.zeros((0, 0))), ([], np.zeros((0, 0))))
-    return LanguageModel(langs, frequency_table(words, langs, max_words), frequency_table(count_grams(words), langs, max_grams))
+        return LanguageModel([])
+    pieces = log_frequencies(count_grams(words), langs, F.length("term"))
+    return LanguageModel(langs, log_frequencies(words, langs, F.lit(0)), pieces, max_words, max_grams)
+
+
+def word_logs(asked: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(term, n, logs)`` for the distinct words of ``asked(term, n)`` that the model can tell anything about."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch["term"].to_pylist()
+            pieces = [[g for length in range(1, LONGEST_GRAM + 1) for g in grams(word, length)] for word in words]
+            at = np.repeat(np.arange(len(words)), [len(p) for p in pieces])
+            terms = pa.array([g for p in pieces for g in p], pa.string())
+            yield pa.record_batch([*(batch[c].take(pa.array(at)) for c in ("term", "n")), terms], ["word", "asked", "term"])
+
+    found = staged(asked.join(model.words.select("term", "logs"), "term", "left"), "language-asked")
+    pieces = found.where("logs IS NULL").select("term", "n").mapInArrow(spelled, "word string, asked long, term string")
+    mean = F.array(*(F.avg(F.col("logs")[i]) for i in range(len(model.langs))))
+    by_length = with_term(pieces, model.pieces, model.max_grams).groupBy("word", "asked", "kind").agg(mean.alias("logs"))
+    guessed = by_length.groupBy(F.col("word").alias("term"), F.col("asked").alias("n")).agg(F.max_by("logs", "kind").alias("logs"))
+    return staged(found.where("logs IS NOT NULL").unionByName(guessed), "language-words")
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,30 +153,37 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     Equal languages are decided by name. Repeated rows and null ids are kept; other columns
     are ignored.
     """
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place: dict[str, int] = {}
-        table = np.zeros((1024, len(model.langs)))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    if not model.langs:
+        return rows.select("id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    usual = most_frequent(model.words, model.max_words).select("term", "logs").toArrow().combine_chunks()
+    terms = usual["term"].to_pylist()
+    table = np.array(usual["logs"].to_pylist(), float).reshape(len(terms), len(model.langs))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {term: i for i, term in enumerate(terms)}
         for batch in batches:
-            langs, scores = [], []
+            sums, rest = [], []
             for text in batch["text"].to_pylist():
-                words = WORD.findall(text.lower()) if text and model.langs else []
-                if not words:
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                for word in set(words).difference(place):
-                    if len(place) == len(table):
-                        table = np.concatenate([table, np.zeros_like(table)])
-                    table[len(place)] = model.of_word(word)
-                    place[word] = len(place)
-                total = table[np.fromiter(map(place.__getitem__, words), np.int64, len(words))].sum(axis=0)
-                best = int(total.argmax())
-                langs.append(model.langs[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
-                if len(place) > MEMO_WORDS:
-                    place.clear()
-            yield pa.record_batch([batch["id"], pa.array(langs), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(scored, "id long, lang_pred string, score double")
+                words = Counter(WORD.findall(text.lower()) if text else ())
+                known = [(place[w], n) for w, n in words.items() if w in place]
+                at, times = np.array(known, np.int64).reshape(-1, 2).T
+                sums.append(times @ table[at] if words else None)
+                rest.append([(w, n) for w, n in words.items() if w not in place])
+            yield pa.record_batch([batch["id"], pa.array(sums, kinds[0]), pa.array(rest, kinds[1])], ["id", "sums", "rest"])
+
+    kinds = pa.list_(pa.float64()), pa.list_(pa.struct([("term", pa.string()), ("times", pa.int64())]))
+    texts = rows.mapInArrow(read, "id long, sums array<double>, rest array<struct<term: string, times: long>>")
+    texts = staged(texts.withColumn("row", F.monotonically_increasing_id()), "language-texts")
+    rest = texts.select("row", F.inline("rest"))
+    logs = word_logs(rest.groupBy("term").agg(F.count("*").alias("n")), model)
+    added = F.array(*(F.sum(F.col("logs")[i] * F.col("times")) for i in range(len(model.langs))))
+    more = with_term(rest, logs, model.max_words).groupBy("row").agg(added.alias("more"))
+    # Rounded, so that the order of adding up decides no tie.
+    total = F.transform("sums", lambda x, i: F.round(x + F.coalesce(F.col("more")[i], F.lit(0.0)), 9))
+    best = F.array_max("total")
+    share = 1 / F.aggregate("total", F.lit(0.0), lambda acc, x: acc + F.exp(x - best))
+    lang = F.array(*map(F.lit, model.langs))[(F.array_position("total", best) - 1).cast("int")]
+    return texts.join(more, "row", "left").select("id", total.alias("total")).select(
+        "id", F.when(F.col("total").isNull(), UNDETERMINED).otherwise(lang).alias("lang_pred"), F.coalesce(share, F.lit(0.0)).alias("score")
+    )

@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -197,8 +199,41 @@ def test_page_text_of_near_copies_does_not_depend_on_their_number(spark):
 def test_languages_of_unseen_words(spark):
     rows = [(f"the {w}ing and {w}ly", "en") for w in ("walk", "talk", "deep", "slow")] * 3 + [(f"die {w}ung und {w}keit", "de") for w in ("heiz", "eitel", "les", "wend")] * 3
     model = language_id.train(spark.createDataFrame([*rows, (None, "en"), ("x", None)], "text string, lang string"))
-    got = {r["id"]: r["lang_pred"] for r in language_id.predict(docs(spark, [(1, "jumping"), (2, "Rechnung"), (3, "12 !"), (4, None)]), model).collect()}
-    assert got == {1: "en", 2: "de", 3: "und", 4: "und"}
+    got = {r["id"]: r["lang_pred"] for r in language_id.predict(docs(spark, [(1, "jumping"), (2, "Rechnung"), (3, "12 !"), (4, None), (5, "² ½ Ⅷ")]), model).collect()}
+    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
+
+
+def likeliest_language(text, training):
+    """Plain version of the prediction: ``(language, share of the likelihood)``."""
+    langs = sorted({lang for _, lang in training})
+    words = {lang: Counter(w for t, own in training if own == lang for w in re.findall(r"[^\W\d_]+", t.lower())) for lang in langs}
+    pieces = {lang: Counter(g for w in words[lang] for k in range(1, 6) for g in language_id.grams(w, k)) for lang in langs}
+
+    def log(term, counts, same):
+        every = {t for c in counts.values() for t in c if same(t)}
+        return np.array([np.log((c[term] + 0.5) / sum(c[t] + 0.5 for t in every)) for c in counts.values()])
+
+    total = np.zeros(len(langs))
+    for word in re.findall(r"[^\W\d_]+", (text or "").lower()):
+        if any(word in c for c in words.values()):
+            total += log(word, words, lambda t: True)
+            continue
+        for k in range(5, 0, -1):
+            if found := [g for g in language_id.grams(word, k) if any(g in c for c in pieces.values())]:
+                total += np.mean([log(g, pieces, lambda t: len(t) == k) for g in found], axis=0)
+                break
+    return langs[int(total.argmax())], 1 / np.exp(total - total.max()).sum()
+
+
+def test_languages_equal_brute_force_for_any_size_of_the_local_tables(spark):
+    training = [("the cat sat on the mat", "en"), ("die Katze saß auf der Matte", "de"), ("le chat était assis", "fr"), ("the dog", "en")]
+    texts = [(1, "the cats sat"), (2, "die katzen saßen"), (3, "chats assis chats"), (4, "zzz ж"), (5, "cat Katze chat"), (6, "a"), (None, "dog"), (6, "a")]
+    rows = spark.createDataFrame(training, "text string, lang string")
+    for limit in (0, 3, 1000):
+        got = language_id.predict(docs(spark, texts), language_id.train(rows, limit, limit)).collect()
+        want = [(i, *likeliest_language(t, training)) for i, t in texts]
+        key = lambda r: (r[0] or 0, r[1])
+        assert [(r[0], r[1], round(r[2], 6)) for r in sorted(got, key=key)] == [(i, lang, round(p, 6)) for i, lang, p in sorted(want, key=key)]
 
 
 def test_toxicity_ignores_which_group_is_named(spark):
