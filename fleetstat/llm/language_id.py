@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,10 @@ SMOOTHING = 0.5
 UNDETERMINED = "und"
 
 
-def grams(word: str, length: int) -> list[str]:
-    """Character n-grams of a word between end marks; length 1 leaves the marks out."""
-    marked = word if length == 1 else f"<{word}>"
-    return [marked[i : i + length] for i in range(len(marked) - length + 1)]
+def grams(word: str) -> list[str]:
+    """All character n-grams of a word; those of two or more include its end marks."""
+    marked = f"<{word}>"
+    return [*word, *(marked[i : i + length] for length in range(2, LONGEST_GRAM + 1) for i in range(len(marked) - length + 1))]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -58,8 +59,7 @@ def count_grams(words: DataFrame) -> DataFrame:
         found: dict[str, Counter] = {}
         for batch in batches:
             for word, lang in zip(batch["term"].to_pylist(), batch["lang"].to_pylist()):
-                for length in range(1, LONGEST_GRAM + 1):
-                    found.setdefault(lang, Counter()).update(grams(word, length))
+                found.setdefault(lang, Counter()).update(grams(word))
             if sum(map(len, found.values())) > FLUSH_KEYS:
                 yield from rows_of(found)
                 found = {}
@@ -133,13 +133,14 @@ def word_logs(asked: DataFrame, model: LanguageModel) -> DataFrame:
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch["term"].to_pylist()
-            pieces = [[g for length in range(1, LONGEST_GRAM + 1) for g in grams(word, length)] for word in words]
+            pieces = [*map(grams, words)]
             at = np.repeat(np.arange(len(words)), [len(p) for p in pieces])
             terms = pa.array([g for p in pieces for g in p], pa.string())
             yield pa.record_batch([*(batch[c].take(pa.array(at)) for c in ("term", "n")), terms], ["word", "asked", "term"])
 
     found = staged(asked.join(model.words.select("term", "logs"), "term", "left"), "language-asked")
     pieces = found.where("logs IS NULL").select("term", "n").mapInArrow(spelled, "word string, asked long, term string")
+    pieces = staged(pieces, "language-grams")
     mean = F.array(*(F.avg(F.col("logs")[i]) for i in range(len(model.langs))))
     by_length = with_term(pieces, model.pieces, model.max_grams).groupBy("word", "asked", "kind").agg(mean.alias("logs"))
     guessed = by_length.groupBy(F.col("word").alias("term"), F.col("asked").alias("n")).agg(F.max_by("logs", "kind").alias("logs"))
@@ -158,18 +159,17 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
         return rows.select("id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     usual = most_frequent(model.words, model.max_words).select("term", "logs").toArrow().combine_chunks()
     terms = usual["term"].to_pylist()
-    table = np.array(usual["logs"].to_pylist(), float).reshape(len(terms), len(model.langs))
+    table = np.array([*usual["logs"].to_pylist(), [0.0] * len(model.langs)])  # the last row is for all other words
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {term: i for i, term in enumerate(terms)}
         for batch in batches:
             sums, rest = [], []
             for text in batch["text"].to_pylist():
-                words = Counter(WORD.findall(text.lower()) if text else ())
-                known = [(place[w], n) for w, n in words.items() if w in place]
-                at, times = np.array(known, np.int64).reshape(-1, 2).T
-                sums.append(times @ table[at] if words else None)
-                rest.append([(w, n) for w, n in words.items() if w not in place])
+                words = WORD.findall(text.lower()) if text else []
+                at = np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
+                sums.append(table.take(at, axis=0).sum(axis=0) if words else None)
+                rest.append([*Counter(compress(words, (at < 0).tolist())).items()])
             yield pa.record_batch([batch["id"], pa.array(sums, kinds[0]), pa.array(rest, kinds[1])], ["id", "sums", "rest"])
 
     kinds = pa.list_(pa.float64()), pa.list_(pa.struct([("term", pa.string()), ("times", pa.int64())]))
