@@ -1,11 +1,13 @@
-"""Main text of web pages, by the template that the pages of a host share.
+"""Main text of web pages, by the template that pages of one host and layout share.
 
-The elements of a page are its tokens, told apart by their place in the page. Tokens with the
-same number of occurrences on every page of a host form an equivalence class. The class of the
-page body is the host's template: what stands exactly once on each page. Elements of the
+The elements of a page are its tokens, told apart by their place in the page. Pages of a host have the
+same layout if the same elements stand around and beside their main text, so an error page has a template
+of its own. Tokens with the same number of occurrences on every page of a layout form an equivalence
+class. The class of the page body is the template: what stands exactly once on each page. Elements of the
 template nest in each other and leave slots; the slot that holds the article is read out, less
-the parts that the template fills with the same text on every page. Where most of the article is
-the same on every page, the pages are copies of each other and keep all of it.
+the parts that the template fills with the same text on every page. A heading stays if it opens text that
+stays. Where most of the article is the same on every page, the pages are copies of each other and keep
+all of it.
 """
 
 from __future__ import annotations
@@ -23,10 +25,17 @@ from xxhash import xxh64_intdigest
 from fleetstat.operators.dimensions import broadcast_if_small
 from fleetstat.session import checkpointed
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|title|svg|textarea|select)\b.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9]*)([^>]*)>|([^<]+|<)", re.S | re.I)
+#: A quoted attribute value may hold any character, also the one that ends a tag.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(script|style|template|noscript|title|svg|textarea|select)\b.*?(?:</\1\s*>|$)"
+    r"""|<(/?)([a-z][a-z0-9]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|([^<]+|<)""",
+    re.S | re.I,
+)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that may hold a page's parts; their nesting is an element's place.
 CONTAINERS = set("body div section article main nav header footer aside form ul ol dl table figure details dialog".split())
+#: Those that make up a page's layout, unless they stand inside its main text.
+FRAME = set("body div main article nav header footer aside form".split())
 #: Elements that begin a new block of text.
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre figcaption address hr summary fieldset head html".split())
 #: Elements without article text, wherever they stand.
@@ -40,8 +49,8 @@ ASIDE_NAMES = set(
 )
 
 #: Place of an element, whether its kind is outside the article, the depth of the innermost element
-#: around it with one of ``ASIDE_NAMES`` (0 for none), and its text.
-Block = tuple[str, bool, int, str]
+#: around it with one of ``ASIDE_NAMES`` (0 for none), its text, and its level if it is a heading (else 0).
+Block = tuple[str, bool, int, str, int]
 
 
 def blocks_of(page: str) -> tuple[list[Block], Counter]:
@@ -50,10 +59,11 @@ def blocks_of(page: str) -> tuple[list[Block], Counter]:
     places: Counter = Counter()
     blocks: list[Block] = []
     words: list[str] = []
+    level = 0
 
     def close() -> None:
         if text := " ".join("".join(words).split()):
-            blocks.append((*stack[-1][1:], text))
+            blocks.append((*stack[-1][1:], text, level))
         words.clear()
 
     for token in TOKEN.finditer(page):
@@ -66,6 +76,7 @@ def blocks_of(page: str) -> tuple[list[Block], Counter]:
             words.append(" ")
         elif name in BLOCKS:
             close()
+            level = int(name[1]) if not ends and name[0] == "h" and name[1].isdigit() else 0
             if name not in CONTAINERS:
                 continue
             if ends:
@@ -88,7 +99,7 @@ def blocks_of(page: str) -> tuple[list[Block], Counter]:
 def article_chars(blocks: list[Block]) -> Counter:
     """Article text inside each place; what a name inside the place marks is left out."""
     chars: Counter = Counter()
-    for place, outside, marked, text in blocks:
+    for place, outside, marked, text, _ in blocks:
         while not outside and place and place.count("/") >= marked:
             chars[place] += len(text)
             place = place.rpartition("/")[0]
@@ -100,6 +111,13 @@ def has_aside_name(place: str) -> bool:
     return any(not ASIDE_NAMES.isdisjoint(e.split(".")[1:]) for e in place.split("/") if e.split(".")[0] != "body")
 
 
+def layout_of(places: Counter) -> int:
+    """A number for the elements around and beside a page's main text."""
+    ways = {place: [e.split(".")[0] for e in place.split("/")[1:]] for place in places}
+    frame = [p for p, way in ways.items() if FRAME.issuperset(way) and not {"article", "main"} & {*way[:-1]}]
+    return text_token("\n".join(sorted(frame)), "")
+
+
 def text_token(place: str, text: str) -> int:
     """A text at a place, or a place alone, as a signed 64-bit number."""
     number = xxh64_intdigest(f"{place}\t{text}".encode("utf-8", "surrogatepass"))
@@ -107,9 +125,10 @@ def text_token(place: str, text: str) -> int:
 
 
 def occurrences(pages: DataFrame) -> DataFrame:
-    """``(host, token, place, row, n, chars)`` for each place and each text of ``pages(host, row, html)``.
+    """``(host, layout, token, place, row, n, chars)`` for each place and each text of ``pages(host, row, html)``.
 
-    ``token`` is a hash. A text has no ``place``; ``chars`` counts the article text inside a place.
+    ``token`` is a hash. A text has no ``place``, and the page as a whole has the place '';
+    ``chars`` counts the article text inside a place.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,38 +137,39 @@ def occurrences(pages: DataFrame) -> DataFrame:
             for host, row, page in zip(batch["host"].to_pylist(), batch["row"].to_pylist(), batch["html"].to_pylist()):
                 blocks, places = blocks_of(page)
                 chars = article_chars(blocks)
-                texts = Counter(text_token(place, text) for place, outside, _, text in blocks if not outside)
-                out += [(host, text_token(p, ""), p, row, n, chars[p]) for p, n in places.items()]
-                out += [(host, t, None, row, n, 0) for t, n in texts.items()]
-            kinds = pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()
+                texts = Counter(text_token(place, text) for place, outside, _, text, _ in blocks if not outside)
+                layout = layout_of(places)
+                out.append((host, layout, text_token("", ""), "", row, 1, 0))
+                out += [(host, layout, text_token(p, ""), p, row, n, chars[p]) for p, n in places.items()]
+                out += [(host, layout, t, None, row, n, 0) for t, n in texts.items()]
+            kinds = pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()
             yield pa.record_batch([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names)
 
-    names = ["host", "token", "place", "row", "n", "chars"]
-    return pages.mapInArrow(counted, "host string, token long, place string, row long, n long, chars long")
+    names = ["host", "layout", "token", "place", "row", "n", "chars"]
+    return pages.mapInArrow(counted, "host string, layout long, token long, place string, row long, n long, chars long")
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``(host, places, fixed, shared, n_pages)``: a host's template, and the texts on all its pages.
+    """``(host, layout, places, fixed, shared, n_pages)``: the template of a layout, and the texts on all its pages.
 
     ``fixed`` texts stand once on each page, ``shared`` ones once or more.
 
     Tokens share an occurrence vector if the exclusive or of a hash of each page and their count
     there is the same; no vector is ever held as a whole.
     """
-    vectors = (
+    vectors = checkpointed(
         occurrences(pages)
-        .groupBy("host", "token", "place")
+        .groupBy("host", "layout", "token", "place")
         .agg(
             F.bit_xor(F.xxhash64("row", "n")).alias("vector"),
             F.count("*").alias("pages"),
             F.sum("chars").alias("chars"),
         )
     )
-    whole = pages.groupBy("host").agg(F.bit_xor(F.xxhash64("row", F.lit(1).cast("long"))).alias("all"), F.count("*").alias("n_pages"))
-    whole = checkpointed(whole).withColumnRenamed("host", "of")
-    # Whatever is in the template stands on every page, so a host's template is no longer than a page.
-    template = checkpointed(vectors).join(whole, F.expr("host = of AND pages = n_pages AND (vector = all OR place IS NULL)"))
-    return template.groupBy("host").agg(
+    whole = vectors.where("place = ''").select("host", "layout", F.col("vector").alias("all"), F.col("pages").alias("n_pages"))
+    # Whatever is in the template stands on every page, so a template is no longer than a page.
+    template = vectors.join(whole, ["host", "layout"]).where("pages = n_pages AND (vector = all OR place IS NULL)")
+    return template.groupBy("host", "layout").agg(
         F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", "chars"))).alias("places"),
         F.collect_list(F.when(F.col("place").isNull() & (F.col("vector") == F.col("all")), F.col("token"))).alias("fixed"),
         F.collect_list(F.when(F.col("place").isNull(), F.col("token"))).alias("shared"),
@@ -190,7 +210,8 @@ def main_text(page: str, slot: str, fixed: set[int], shared: set[int], usual: fl
     """The blocks in ``slot``, one a line, less ``fixed`` ones if the host's articles differ.
 
     They differ if the ``shared`` texts are at most half of ``usual``, the characters of the
-    host's average article.
+    host's average article. A fixed heading stays if text that isn't fixed, or a lower heading
+    that stays, comes next.
     """
     blocks = blocks_of(page)[0]
     chosen = blocks_inside(blocks, slot)
@@ -203,7 +224,14 @@ def main_text(page: str, slot: str, fixed: set[int], shared: set[int], usual: fl
     same = sum(len(b[3]) for b, token in zip(chosen, tokens) if token in shared)
     if 2 * same > (sum(len(b[3]) for b in chosen) if departs else usual):
         fixed = set()
-    return "\n".join(b[3] for b, token in zip(chosen, tokens) if token not in fixed)
+    kept: list[str] = []
+    below = 0  # the lowest level of a heading that the next block can belong to; 0 for none
+    for (*_, text, level), token in zip(reversed(chosen), reversed(tokens)):
+        stays = token not in fixed or 0 < level < below
+        below = (level or 7) if stays else 0
+        if stays:
+            kept.append(text)
+    return "\n".join(reversed(kept))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -215,7 +243,15 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     known = checkpointed(templates(rows.where("html <> ''").select("host", F.xxhash64("id", "url").alias("row"), "html")))
-    joined = rows.join(broadcast_if_small(known.withColumnRenamed("host", "of")), F.col("host") == F.col("of"), "left").drop("of", "host")
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            layouts = [layout_of(blocks_of(page)[1]) for page in batch["html"].to_pylist()]
+            yield pa.record_batch([*batch.columns, pa.array(layouts, pa.int64())], [*batch.schema.names, "layout"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    pages_of = rows.mapInArrow(placed, f"id {kind}, url string, host string, html string, layout long")
+    joined = pages_of.join(broadcast_if_small(known), ["host", "layout"], "left").drop("host", "layout")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,5 +262,4 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
                 texts.append(main_text(page, slot, set(fixed or []), set(shared or []), chars.get(slot, 0) / (n_pages or 1)))
             yield pa.record_batch([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    kind = rows.schema["id"].dataType.simpleString()
     return joined.mapInArrow(read, f"id {kind}, url string, text string")

@@ -196,6 +196,16 @@ def test_page_text_of_near_copies_does_not_depend_on_their_number(spark):
     assert {r["url"]: r["text"] for r in got} == {url: "\n".join(p for p in parts if p != "Follow us") for _, url, parts in rows}
 
 
+def test_page_text_keeps_the_article_beside_a_deviating_page(spark):
+    """Made-up hosts of 2 to 20 pages with an unnamed menu, a heading on every page, and one error page."""
+    article = lambda i: f"<h1>Title {i}</h1><p title='a > b'>{prose(i, 30)}</p><h2>Conclusion</h2><p>{prose(i + 50, 20)}</p><p>Follow us</p>"
+    rows = [(i, f"http://h{n}.example/{i}", f"<!DOCTYPE html><body><div>Home Contact Shop</div><div><section>{article(i)}</section></div></body>") for n in (2, 6, 20) for i in range(n)]
+    errors = [(99, f"http://h{n}.example/lost", "<body><p>Not found</p></body>") for n in (2, 6, 20)]
+    got = page_text.extract(spark.createDataFrame(rows + errors, "page_id long, url string, html string")).collect()
+    want = {url: f"Title {i}\n{prose(i, 30)}\nConclusion\n{prose(i + 50, 20)}" for i, url, _ in rows}
+    assert {r["url"]: r["text"] for r in got} == want | {url: "Not found" for _, url, _ in errors}
+
+
 def test_languages_of_unseen_words(spark):
     rows = [(f"the {w}ing and {w}ly", "en") for w in ("walk", "talk", "deep", "slow")] * 3 + [(f"die {w}ung und {w}keit", "de") for w in ("heiz", "eitel", "les", "wend")] * 3
     model = language_id.train(spark.createDataFrame([*rows, (None, "en"), ("x", None)], "text string, lang string"))
@@ -207,7 +217,7 @@ def likeliest_language(text, training):
     """Plain version of the prediction: ``(language, share of the likelihood)``."""
     langs = sorted({lang for _, lang in training})
     words = {lang: Counter(w for t, own in training if own == lang for w in re.findall(r"[^\W\d_]+", t.lower())) for lang in langs}
-    pieces = {lang: Counter(g for w in words[lang] for k in range(1, 6) for g in language_id.grams(w, k)) for lang in langs}
+    pieces = {lang: Counter(g for w in words[lang] for g in language_id.grams(w)) for lang in langs}
 
     def log(term, counts, same):
         every = {t for c in counts.values() for t in c if same(t)}
@@ -219,7 +229,7 @@ def likeliest_language(text, training):
             total += log(word, words, lambda t: True)
             continue
         for k in range(5, 0, -1):
-            if found := [g for g in language_id.grams(word, k) if any(g in c for c in pieces.values())]:
+            if found := [g for g in language_id.grams(word) if len(g) == k and any(g in c for c in pieces.values())]:
                 total += np.mean([log(g, pieces, lambda t: len(t) == k) for g in found], axis=0)
                 break
     return langs[int(total.argmax())], 1 / np.exp(total - total.max()).sum()
