@@ -121,6 +121,20 @@ SELECT CAST(date_trunc('month', signed) AS DATE), count(*), count(*) FILTER (WHE
   count(*) FILTER (WHERE a30) / count(*), count(*) FILTER (WHERE a90) / count(*)
 FROM people LEFT JOIN signups USING (user_id) GROUP BY 1"""
 
+RENTER_TRIPS_SQL = _CURRENT + """
+, known AS (
+  SELECT *, max(start_epoch + secs) OVER (PARTITION BY user_id ORDER BY start_epoch, rid
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended
+  FROM (SELECT row_number() OVER () AS rid, * FROM cur WHERE user_id IS NOT NULL AND secs > 0)
+),
+trips AS (
+  SELECT *, count(*) FILTER (ended IS NULL OR start_epoch - ended >= 86400)
+    OVER (PARTITION BY user_id ORDER BY start_epoch, rid ROWS UNBOUNDED PRECEDING) AS trip
+  FROM known
+)
+SELECT user_id, min(rental_start), max(rental_end), count(*), CAST(round(sum(amount), 2) AS DOUBLE)
+FROM trips GROUP BY user_id, trip"""
+
 RENTER_SCORES_SQL = _CURRENT + """
 , people AS (
   SELECT user_id, max(rental_date) AS last, count(*) AS n, CAST(round(sum(amount), 2) AS DOUBLE) AS spent

@@ -61,6 +61,21 @@ def return_curve(rentals: DataFrame) -> DataFrame:
     return still_there.select("day", "at_risk", "returned", (1 - stayed_away).alias("share_returned"))
 
 
+def renter_trips(rentals: DataFrame) -> DataFrame:
+    """Rentals of one renter that belong together: each starts less than a day after those before it ended.
+
+    A rental opens a session that lasts until a day after its end, and sessions that overlap are one
+    trip. Rentals without a renter, or that don't end after their start, belong to no trip.
+    """
+    known = rentals.where(F.col("user_id").isNotNull() & (F.col("duration_seconds") > 0))
+    # Sessions that only touch are merged too, so this one ends a second early.
+    lasts = F.concat((F.col("duration_seconds") + DAY_SECONDS - 1).cast("string"), F.lit(" seconds"))
+    return known.groupBy("user_id", F.session_window(F.timestamp_seconds("start_epoch"), lasts)).agg(
+        F.min("rental_start").alias("trip_start"), F.max("rental_end").alias("trip_end"),
+        F.count(F.lit(1)).alias("rentals"), round_money(F.sum("amount")).alias("total_amount"),
+    ).drop("session_window")
+
+
 def renter_scores(rentals: DataFrame) -> DataFrame:
     """Each renter's recency, frequency and spend, scored from 1 to 5 against all renters.
 

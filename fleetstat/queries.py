@@ -308,6 +308,10 @@ def repeat_renters(spark: SparkSession, root: str) -> DataFrame:
     return renters.repeat_renters(_current(spark, root), tables.users(spark, root))
 
 
+def renter_trips(spark: SparkSession, root: str) -> DataFrame:
+    return renters.renter_trips(_current(spark, root))
+
+
 def renter_scores(spark: SparkSession, root: str) -> DataFrame:
     return renters.renter_scores(_current(spark, root))
 

@@ -62,6 +62,7 @@ CASES = {
     "unrecorded_transfers": (q.unrecorded_transfers, fs.UNRECORDED_TRANSFERS_SQL),
     "list_price_comparison": (q.list_price_comparison, fs.LIST_PRICE_COMPARISON_SQL),
     "repeat_renters": (q.repeat_renters, fs.REPEAT_RENTERS_SQL),
+    "renter_trips": (q.renter_trips, fs.RENTER_TRIPS_SQL),
     "renter_scores": (q.renter_scores, fs.RENTER_SCORES_SQL),
     "clean_rentals_job": (q.clean_rentals_job, fs.CLEAN_RENTALS_SQL),
     "audit_sample": (q.audit_sample, fs.AUDIT_SAMPLE_SQL),
