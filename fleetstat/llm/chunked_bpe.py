@@ -108,7 +108,7 @@ def encode_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_
 
     ``tokenizer`` is a tokenizer file that every executor can read. The ids equal those of the
     tokenizer for the whole text, without special tokens added; ``decoded`` is its decoding of
-    them, special tokens included. A null text counts as empty (no ids, empty decoding).
+    them, special tokens included. Only tokenizers that never merge across white space fit. A null text counts as empty (no ids, empty decoding).
     Rows with null or repeated ids are encoded like any other; other columns are ignored.
     """
 

@@ -1,4 +1,7 @@
-"""Suffix arrays in linear time by grouping, without renaming or recursion."""
+"""Suffix arrays by grouping, without renaming or recursion.
+
+Grouping itself takes linear time; the symbols and the members of each group are sorted first.
+"""
 
 from __future__ import annotations
 
