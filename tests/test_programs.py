@@ -1,9 +1,11 @@
 """The metric jobs started as programs, on the hand-written tables."""
 
 import os
+import subprocess
+import threading
 
 from fleetstat.plans import jobs
-from fleetstat.programs import run_job
+from fleetstat.programs import run_job, submission
 from fleetstat.programs.submission import submit_metric_jobs
 from tests import fixtures
 
@@ -18,6 +20,18 @@ def test_both_programs_report_their_tables(spark, scratch):
     }
 
 
+def test_programs_run_side_by_side(spark, scratch, monkeypatch):
+    both = threading.Barrier(2, timeout=20)
+
+    def program(command, **_):
+        both.wait()  # fails unless the other program has started too
+        return subprocess.CompletedProcess(command, int(command[2].endswith("user_transaction_job")))
+
+    monkeypatch.setattr(submission.subprocess, "run", program)
+    rows = submit_metric_jobs(spark, scratch, os.path.join(scratch, "out")).collect()
+    assert [(r.job, r.exit_status) for r in rows] == [("vehicle_location_job", 0)] + [("user_transaction_job", 1)] * 2
+
+
 def test_faults_give_status_one_and_name_their_cause(spark, scratch, caplog):
     out = os.path.join(scratch, "out")
     assert run_job(jobs.user_transaction_job, [scratch]) == 1
