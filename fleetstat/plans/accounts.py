@@ -28,21 +28,39 @@ def _shortened(rows: DataFrame, text: str, most: int) -> DataFrame:
     return rows.drop("__from")
 
 
-def similar_emails(people: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``(email, other)`` at most ``max_edits`` apart among rows with the same first and last name.
+def _met_by_remains(accounts: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of ``accounts`` with one name whose emails become equal when up to ``max_edits`` characters are taken out of each.
 
-    Two such texts become equal when at most ``max_edits`` characters are taken out of each. They meet by a
-    hash of what is left, so people with a common name are never all compared with each other; the
-    edit distance then decides.
+    No two emails at most ``max_edits`` apart are missed, and accounts are never all compared with each other.
     """
-    people = checkpointed(people.select("first_name", "last_name", "email").dropna().distinct())
-    shared = people.groupBy("first_name", "last_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    several = people.join(shared, ["first_name", "last_name"]).select(
-        F.xxhash64("first_name", "last_name").alias("name"), "email", F.col("email").alias("left"))
-    keys = checkpointed(_shortened(several, "left", max_edits).select(F.xxhash64("name", "left").alias("key"), "name", "email").distinct())
-    other = keys.select("key", F.col("name").alias("other_name"), F.col("email").alias("other"))
-    met = keys.join(other, "key").where((F.col("name") == F.col("other_name")) & (F.col("email") < F.col("other")))
-    return met.select("email", "other").distinct().where(F.levenshtein("email", "other", max_edits) >= 0)
+    rests = _shortened(accounts.withColumn("left", F.col("email")), "left", max_edits)
+    name = F.xxhash64("first_name", "last_name").alias("name")
+    keys = rests.select(F.xxhash64("first_name", "last_name", "left").alias("key"), name, "user_id", "email").distinct()
+    return _pairs(checkpointed(keys), ["key", "name"])
+
+
+def _pairs(accounts: DataFrame, by: list[str]) -> DataFrame:
+    """Accounts ``a`` and ``b`` that agree in the columns ``by``, with their differing emails."""
+    first = accounts.select(*by, F.col("user_id").alias("a"), "email")
+    second = accounts.select(*by, F.col("user_id").alias("b"), F.col("email").alias("other"))
+    return first.join(second, by).where("email < other").select("a", "b", "email", "other")
+
+
+def similar_accounts(accounts: DataFrame, max_edits: int, compare_up_to: int = 1000) -> DataFrame:
+    """Pairs ``(a, b)`` of accounts with the same first and last name and emails at most ``max_edits`` apart.
+
+    ``accounts`` has one row per name and email. Up to ``compare_up_to`` accounts with one name are compared with each
+    other, which moves each of them once. More of them meet by what is left of their emails without a few characters:
+    that takes hundreds of short rows for each email, but does not grow with the square of their number.
+    """
+    name = ["first_name", "last_name"]
+    shared = accounts.groupBy(*name).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = checkpointed(accounts.join(shared, name))
+    met = _pairs(several.where(F.col("n") <= compare_up_to), name)
+    crowded = several.where(F.col("n") > compare_up_to)
+    if not crowded.isEmpty():
+        met = met.union(_met_by_remains(crowded, max_edits))
+    return met.where(F.levenshtein("email", "other", max_edits) >= 0).select("a", "b").distinct()
 
 
 def duplicate_renters(users: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -58,10 +76,6 @@ def duplicate_renters(users: DataFrame, max_edits: int = 2) -> DataFrame:
     same_email = rows.join(owners, "email").select("a", F.col("user_id").alias("b"))
     # Names matter row by row: each pair of emails is linked through accounts that hold them with one name.
     named = rows.dropna().groupBy("first_name", "last_name", "email").agg(F.min("user_id").alias("user_id"))
-    pairs = similar_emails(named, max_edits)
-    first = named.select("first_name", "last_name", "email", F.col("user_id").alias("a"))
-    second = named.select("first_name", "last_name", F.col("email").alias("other"), F.col("user_id").alias("b"))
-    similar = pairs.join(first, "email").join(second, ["first_name", "last_name", "other"]).select("a", "b")
-    labels = component_labels(same_email.union(similar))
+    labels = component_labels(same_email.union(similar_accounts(named, max_edits)))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("accounts"))
     return labels.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("person_id"), "accounts")

@@ -2,7 +2,10 @@
 
 import random
 
-from fleetstat.plans.accounts import duplicate_renters
+import pytest
+
+from fleetstat.plans import accounts
+from fleetstat.plans.accounts import duplicate_renters, similar_accounts
 
 USERS = "user_id string, first_name string, last_name string, email string, signup_date string"
 
@@ -54,5 +57,20 @@ def test_many_accounts_with_one_name_and_one_email(spark):
     assert {tuple(r) for r in got if r["user_id"] < "b"} == {t for t in brute_force(rows[:400], 2)}
 
 
+@pytest.mark.parametrize("compare_up_to", [1000, 30])
+def test_similar_accounts_of_common_and_rare_names(spark, compare_up_to):
+    named = [(f"a{i:03}", "jo", "doe", f"user{i * 97:04}@mail.test") for i in range(60)]
+    named += [(f"b{i:03}", "al", "roe", f"al{i * 7}@mail.test") for i in range(20)]
+    want = {(a[0], b[0]) for a in named for b in named if a[1:3] == b[1:3] and a[3] < b[3] and edits(a[3], b[3]) <= 2}
+    people = spark.createDataFrame(named, "user_id string, first_name string, last_name string, email string")
+    assert {tuple(r) for r in similar_accounts(people, 2, compare_up_to).collect()} == want and want
+
+
+def test_few_accounts_with_one_name_are_compared_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(accounts, "_shortened", None)  # would make hundreds of rows for each email
+    rows = [(f"a{i}", "Jo", "Doe", f"jo.doe{i}@mail.test", None) for i in range(3)]
+    assert {tuple(r) for r in duplicate_renters(spark.createDataFrame(rows, USERS)).collect()} == {(f"a{i}", "a0", 3) for i in range(3)}
+
+
 def test_no_accounts(spark):
     assert duplicate_renters(spark.createDataFrame([], USERS)).count() == 0
