@@ -36,6 +36,12 @@ def test_distinct_vehicles_need_no_expand(spark):
     assert "Expand" not in plan
 
 
+def test_subtotals_repeat_rows_per_site_not_per_vehicle(spark):
+    df = q.revenue_subtotals(spark, data_root(ROOT_SCALE))
+    expands = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert len(expands) == 1 and "vehicle_id" not in expands[0]
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = q.daily_metrics_rentals_only(spark, data_root(ROOT_SCALE))
     df.collect()
