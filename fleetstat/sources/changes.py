@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetstat.functions.measures import merge_measures
 from fleetstat.sources import files
 
 BATCH = "_batch"
@@ -32,6 +33,11 @@ def newest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return newest
 
 
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up, per key (NULL included), the measure states that each batch brought."""
+    return lambda rows: rows.groupBy(*keys).agg(*merge_measures())
+
+
 class ChangeTable:
     def __init__(self, spark: SparkSession, root: str, current: Callable[[DataFrame], DataFrame],
                  full_every: int = 16):
@@ -55,11 +61,22 @@ class ChangeTable:
         """The rows that one batch wrote."""
         return self.spark.read.parquet(f"{self.root}/changes={batch_id}").drop(BATCH)
 
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The table after batch ``upto`` (the last one by default), or None before any batch."""
+    def stored(self, upto: int | None = None) -> DataFrame | None:
+        """The rows of the last full copy and the batches after it, up to batch ``upto``, as they were written."""
         full, later = self._sources(upto)
         paths = [f"{self.root}/full={i}" for i in full] + [f"{self.root}/changes={i}" for i in later]
-        return self.current(self.spark.read.parquet(*paths)).drop(BATCH) if paths else None
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def stored_with(self, batch_id: int) -> DataFrame:
+        """The rows stored up to a batch; ``landed`` tells those of the batch itself from earlier ones."""
+        new = self.changes(batch_id).withColumn("landed", F.lit(True))
+        earlier = self.stored(batch_id - 1)
+        return new if earlier is None else new.unionByName(earlier.drop(BATCH).withColumn("landed", F.lit(False)))
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The table after batch ``upto`` (the last one by default), or None before any batch."""
+        rows = self.stored(upto)
+        return None if rows is None else self.current(rows).drop(BATCH)
 
     def add(self, batch_id: int, rows: DataFrame) -> bool:
         """Append a batch; returns False, writing nothing, when it is already committed."""

@@ -120,6 +120,43 @@ def test_stream_across_restart_equals_batch(spark, scratch, landing, run, batch)
     assert_same_rows(_rows(table.read()), _rows(batch(spark, root)))
 
 
+@pytest.mark.parametrize("run, batch", [(_vehicle_locations, q.vehicle_location_metrics)])
+def test_earlier_rentals_stay_in_tables_not_in_memory(spark, scratch, run, batch):
+    """Vehicles and renters come back in later batches and after a restart; all rows are made up."""
+    land, out, ckpt, root = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt", "root"))
+    os.makedirs(land)
+    batches = [
+        [("u1", "v1", "1", "10"), ("u2", "v2", "1", "5"), (None, "v1", None, "1")],
+        [("u1", "v1", "1", "20.005"), ("u3", None, "1", None), ("u2", "v3", "2", "7")],
+        [("u1", "v1", None, "2"), ("u4", "v1", "1", "x"), (None, "v2", "2", "-4")],
+        [("u2", "v2", "1", "1"), ("u1", "v4", "1", "3"), ("u1", "v3", "2", "8")],
+    ]
+    dimensions = {
+        "vehicles": [("v1", "van"), ("v1", "bus"), ("v2", "van"), ("v2", "van"), ("v4", None)],
+        "users": [("u1", "Ann"), ("u1", "Ann"), ("u2", "Bo"), ("u2", "Cy")],
+        "locations": [("1", "North"), ("2", "South"), ("02", "South")],
+    }
+    for name, rows in dimensions.items():
+        columns = [c.split()[0] for c in tables.RAW_SCHEMAS[name].split(", ")]
+        full = [{**dict.fromkeys(columns), columns[0]: k, columns[1]: v} for k, v in rows]
+        os.makedirs(root, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(full, pa.schema([(c, pa.string()) for c in columns])), f"{root}/{name}.parquet")
+    columns = [c.split()[0] for c in streams.RAW_RENTAL_SCHEMA.split(", ")]
+    schema = pa.schema([(c, pa.timestamp("us") if c == "loaded_at" else pa.string()) for c in columns])
+    landed = [pa.Table.from_pylist([
+        {**dict.fromkeys(columns), "user_id": u, "vehicle_id": v, "pickup_location": at, "total_amount": amount,
+         "rental_start_time": "2024-01-01 10:00:00", "rental_end_time": "2024-01-01 11:30:00",
+         "loaded_at": dt.datetime(2024, 1, 2 + i)} for u, v, at, amount in rows], schema) for i, rows in enumerate(batches)]
+    pq.write_table(pa.concat_tables(landed), f"{root}/rental_transactions.parquet")
+    for new in (0, 1, 2), (3,):
+        for i in new:
+            pq.write_table(landed[i], f"{land}/{i}.parquet")
+            os.utime(f"{land}/{i}.parquet", (1_700_000_000 + i,) * 2)
+        table = run(spark, root, streams.landing_stream(spark, land, max_files_per_trigger=1), out, ckpt)
+    assert_same_rows(_rows(table.read()), _rows(batch(spark, root)))
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_change_table_applies_batches_once_and_keeps_the_newest(spark, scratch):
     table = ChangeTable(spark, os.path.join(scratch, "t"), newest_by("k"), full_every=2)
 
