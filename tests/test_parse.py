@@ -50,3 +50,6 @@ def test_half_up_is_away_from_zero_and_exact(spark):
     avg = spark.createDataFrame([("109.510000", 2)], "s string, n long").select(
         mean_money(F.col("s").cast("decimal(18,6)"), F.col("n"))).first()[0]
     assert avg == 54.76
+    totals = [("900000000", 7), ("900000000.0000000001", 7), ("-0.01", 2), ("0.0099999999", 2), ("-899999999.995", 1), ("5", 0)]
+    means = spark.createDataFrame(totals, "s string, n long").select(mean_money(F.col("s").cast("decimal(38,10)"), F.col("n")))
+    assert [r[0] for r in means.collect()] == [128571428.57, 128571428.57, -0.01, 0.0, -900000000.0, None]

@@ -120,7 +120,7 @@ def test_stream_across_restart_equals_batch(spark, scratch, landing, run, batch)
     assert_same_rows(_rows(table.read()), _rows(batch(spark, root)))
 
 
-@pytest.mark.parametrize("run, batch", [(_vehicle_locations, q.vehicle_location_metrics)])
+@pytest.mark.parametrize("run, batch", [(_vehicle_locations, q.vehicle_location_metrics), (_users, q.user_metrics)])
 def test_earlier_rentals_stay_in_tables_not_in_memory(spark, scratch, run, batch):
     """Vehicles and renters come back in later batches and after a restart; all rows are made up."""
     land, out, ckpt, root = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt", "root"))
